@@ -371,3 +371,90 @@ def key_conflicts(spark, tables_dir):
         classify_csv(_files(spark, tables_dir), _lines(spark, tables_dir)),
         classify_api(_pages(spark, tables_dir)),
     )
+
+
+# DuckDB references for the jobs above that are plain selections.
+DATE_WINDOW_SQL = """
+SELECT * FROM service_requests
+WHERE created_date >= TIMESTAMP '2024-01-01 00:00:00' AND created_date < TIMESTAMP '2024-04-01 00:00:00'
+"""
+
+PRUNED_SCAN_SQL = """
+SELECT * FROM service_requests
+WHERE created_date >= TIMESTAMP '2024-02-01 00:00:00' AND created_date < TIMESTAMP '2024-03-01 00:00:00'
+"""
+
+TABLE_PAGE_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY created_date NULLS LAST, unique_key) - 1 AS seq, *
+  FROM service_requests)
+WHERE seq < 50000
+"""
+
+BULK_APPEND_SQL = "SELECT * FROM service_requests"
+
+CSV_ROUNDTRIP_SQL = (
+    "SELECT unique_key, created_date, closed_date, "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in TEXT_COLUMNS)
+    + ", latitude, longitude FROM service_requests"
+)
+
+ROW_SLICE_SQL = """
+SELECT line_id, line_no, fields FROM extract_lines
+WHERE file_name = (SELECT file_name FROM extract_files ORDER BY downloaded_at, file_name LIMIT 1)
+  AND line_no BETWEEN 5 AND 14
+"""
+
+APPROX_TOP_CATEGORIES_SQL = """
+WITH c AS (
+  SELECT borough, complaint_type, count(*) AS approx_count FROM service_requests
+  WHERE borough IS NOT NULL AND borough NOT IN ('', 'Unspecified')
+    AND complaint_type IS NOT NULL AND complaint_type <> ''
+  GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY borough
+        ORDER BY approx_count DESC, complaint_type COLLATE "C") AS rn FROM c)
+SELECT borough, complaint_type, approx_count FROM r WHERE rn <= 10
+"""
+
+
+def _bound_sql(select: str) -> str:
+    from civicdesk.plans.cleaning import CSV_BOUND_SQL
+
+    return f"SELECT {select} FROM ({CSV_BOUND_SQL})"
+
+
+def _typed_sql(select: str) -> str:
+    from civicdesk.plans.cleaning import CSV_TYPED_SQL
+
+    return f"SELECT {select} FROM ({CSV_TYPED_SQL})"
+
+
+COERCE_TIMESTAMPS_SQL = _typed_sql("line_id, created_date, closed_date")
+
+COERCE_NUMBERS_SQL = f"""
+WITH b AS ({_bound_sql('line_id, r_unique_key')}),
+t AS ({_typed_sql('line_id, unique_key, latitude, longitude')})
+SELECT t.line_id, t.unique_key,
+       CASE WHEN b.r_unique_key IS NULL OR b.r_unique_key = '' THEN 'missing_key'
+            WHEN t.unique_key IS NULL THEN 'invalid_key' ELSE 'ok' END AS key_status,
+       t.latitude, t.longitude
+FROM t JOIN b USING (line_id)
+"""
+
+NORMALIZE_NULLS_SQL = (
+    "SELECT 'csv' AS source, line_id AS record_id, "
+    + ", ".join(f"nullif(r_{c}, '') AS {c}" for c in TEXT_COLUMNS)
+    + " FROM ({bound}) UNION ALL SELECT 'api', page_id * 1000000 + position, "
+    + ", ".join(f"r_{c}" for c in TEXT_COLUMNS)
+    + " FROM ({records})"
+)
+
+
+def _fill_sources(sql: str) -> str:
+    from civicdesk.plans.cleaning import CSV_BOUND_SQL
+    from civicdesk.sources.api_pages import API_RECORDS_SQL
+
+    return sql.replace("{bound}", CSV_BOUND_SQL).replace("{records}", API_RECORDS_SQL)
+
+
+NORMALIZE_NULLS_SQL = _fill_sources(NORMALIZE_NULLS_SQL)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from civicdesk.plans.cleaning import ACCEPTED
+from civicdesk.plans.cleaning import ACCEPTED, API_TYPED_SQL, CSV_TYPED_SQL
 from civicdesk.schema import REQUEST_COLUMNS
 
 
@@ -61,3 +61,33 @@ def key_conflicts(stored: DataFrame, csv_records: DataFrame, api_records: DataFr
         joined.select("source", F.col("record_id").cast("bigint"), "unique_key", changed.alias("changed"))
         .where(F.size("changed") > 0)
     )
+
+
+_ROW = "(" + ", ".join(REQUEST_COLUMNS) + ")"
+
+DUPLICATE_KEYS_SQL = f"""
+WITH a AS (
+  SELECT 'stored' AS source, unique_key, {_ROW} AS r FROM service_requests
+  UNION ALL SELECT 'csv', unique_key, {_ROW} FROM ({{csv}}) WHERE outcome = 'accepted'
+  UNION ALL SELECT 'api', unique_key, {_ROW} FROM ({{api}}) WHERE outcome = 'accepted')
+SELECT unique_key, count(*) AS occurrences, CAST(count(DISTINCT source) AS INTEGER) AS sources,
+       count(DISTINCT r) AS versions
+FROM a GROUP BY unique_key HAVING count(*) > 1
+"""
+
+_CHANGED = "[" + ", ".join(
+    f"CASE WHEN i.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in REQUEST_COLUMNS if c != "unique_key"
+) + "]"
+
+KEY_CONFLICTS_SQL = f"""
+WITH i AS (
+  SELECT 'csv' AS source, line_id AS record_id, * EXCLUDE (line_id) FROM ({{csv}}) WHERE outcome = 'accepted'
+  UNION ALL BY NAME
+  SELECT 'api' AS source, record_id, * EXCLUDE (record_id) FROM ({{api}}) WHERE outcome = 'accepted'),
+c AS (SELECT i.source, i.record_id, i.unique_key, [x FOR x IN {_CHANGED} IF x IS NOT NULL] AS changed
+      FROM i JOIN service_requests s ON i.unique_key = s.unique_key)
+SELECT source, CAST(record_id AS BIGINT) AS record_id, unique_key, changed FROM c WHERE len(changed) > 0
+"""
+
+DUPLICATE_KEYS_SQL = DUPLICATE_KEYS_SQL.replace("{csv}", CSV_TYPED_SQL).replace("{api}", API_TYPED_SQL)
+KEY_CONFLICTS_SQL = KEY_CONFLICTS_SQL.replace("{csv}", CSV_TYPED_SQL).replace("{api}", API_TYPED_SQL)

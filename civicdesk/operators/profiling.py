@@ -147,3 +147,50 @@ def suspicious_sample(files: DataFrame, lines: DataFrame, n: int = SUSPICIOUS_SA
         .where(F.col("_r") <= n)
         .drop("_r")
     )
+
+
+SUSPICIOUS_ROWS_SQL = """
+WITH f AS (
+  SELECT file_name, header FROM extract_files
+  WHERE list_has_all(header, ['unique_key', 'created_date', 'closed_date', 'agency', 'complaint_type',
+        'descriptor', 'location_type', 'borough', 'incident_zip', 'status', 'latitude', 'longitude'])),
+b AS (
+  SELECT l.line_id, l.file_name, l.line_no,
+    l.fields[list_position(f.header, 'unique_key')] AS unique_key,
+    l.fields[list_position(f.header, 'created_date')] AS created_date,
+    l.fields[list_position(f.header, 'closed_date')] AS closed_date,
+    l.fields[list_position(f.header, 'agency')] AS agency,
+    l.fields[list_position(f.header, 'complaint_type')] AS complaint_type,
+    l.fields[list_position(f.header, 'descriptor')] AS descriptor,
+    l.fields[list_position(f.header, 'location_type')] AS location_type,
+    l.fields[list_position(f.header, 'borough')] AS borough,
+    l.fields[list_position(f.header, 'incident_zip')] AS incident_zip,
+    l.fields[list_position(f.header, 'status')] AS status,
+    l.fields[list_position(f.header, 'latitude')] AS latitude,
+    l.fields[list_position(f.header, 'longitude')] AS longitude
+  FROM extract_lines l JOIN f USING (file_name))
+SELECT * FROM b
+WHERE incident_zip IN ('BROOKLYN', 'BRONX', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND', 'Unspecified',
+                       'In Progress', 'Closed')
+   OR status IN ('BROOKLYN', 'BRONX', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND', 'Unspecified')
+"""
+
+_BLANK_RE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*"
+
+_PROFILE_EXTRACT_TEMPLATE = """
+WITH h AS (SELECT file_name, CAST(g.p AS INTEGER) AS position, header[g.p] AS column_name,
+                  list_has_all(header, ['unique_key', 'created_date', 'closed_date', 'agency', 'complaint_type',
+                    'descriptor', 'location_type', 'borough', 'incident_zip', 'status', 'latitude', 'longitude'])
+                    AS header_ok
+           FROM extract_files, LATERAL (SELECT unnest(range(1, len(header) + 1)) AS p) g),
+l AS (SELECT * FROM extract_lines WHERE {where}),
+v AS (SELECT h.file_name, h.position, h.column_name, h.header_ok, l.fields[h.position] AS val, l.line_id
+      FROM h LEFT JOIN l ON l.file_name = h.file_name)
+SELECT file_name, position, column_name, count(line_id) AS row_count,
+       count(line_id) FILTER (WHERE val IS NULL OR regexp_full_match(val, '{blank}')) AS blank_count,
+       CAST(coalesce(max(length(val)), 0) AS INTEGER) AS max_length{ok}
+FROM v GROUP BY file_name, position, column_name, header_ok
+"""
+
+PROFILE_EXTRACT_SQL = _PROFILE_EXTRACT_TEMPLATE.format(where="true", blank=_BLANK_RE, ok=", header_ok")
+PROFILE_FIRST_ROWS_SQL = _PROFILE_EXTRACT_TEMPLATE.format(where="line_no <= 200000", blank=_BLANK_RE, ok="")

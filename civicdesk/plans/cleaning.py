@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from civicdesk.functions.parsing import KEY_OK, empty_to_null, key_status, parse_coordinate, parse_key, parse_timestamp
 from civicdesk.schema import COORDINATE_COLUMNS, REQUEST_COLUMNS, TEXT_COLUMNS, TIME_COLUMNS
-from civicdesk.sources.api_pages import PAGE_COLUMNS, page_records, record_id
+from civicdesk.sources.api_pages import API_RECORDS_SQL, PAGE_COLUMNS, page_records, record_id
 from civicdesk.sources.extracts import bind_fields
 
 ACCEPTED = "accepted"
@@ -76,3 +76,64 @@ def classify_api(pages: DataFrame) -> DataFrame:
         F.struct("fetched_at", "page_id", "position").alias("arrival"),
         *typed_record_columns(empty_as_null=False),
     )
+
+
+# DuckDB references for typing, written independently of the Spark code.
+_NUM = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
+_INF = r"(?i)\s*[+-]?inf(inity)?\s*"
+_TS = r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?"
+
+
+def _sql_key(x: str) -> str:
+    d = f"TRY_CAST(trim({x}) AS DECIMAL(38,18))"
+    return (f"(CASE WHEN regexp_full_match({x}, '{_NUM}') AND {d} = floor({d}) "
+            f"THEN TRY_CAST({d} AS BIGINT) END)")
+
+
+def _sql_time(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '{_TS}') THEN TRY_CAST(replace({x}, 'T', ' ') AS TIMESTAMP) END)"
+
+
+def _sql_coord(x: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({x}, '{_NUM}') OR regexp_full_match({x}, '{_INF}') "
+            f"THEN TRY_CAST(trim({x}) AS DOUBLE) END)")
+
+
+def _sql_typed(text) -> str:
+    parts = [f"{_sql_key('r_unique_key')} AS unique_key"]
+    parts += [f"{_sql_time('r_' + c)} AS {c}" for c in TIME_COLUMNS]
+    parts += [f"{text('r_' + c)} AS {c}" for c in TEXT_COLUMNS]
+    parts += [f"{_sql_coord('r_' + c)} AS {c}" for c in COORDINATE_COLUMNS]
+    order = ["unique_key", *TIME_COLUMNS, *TEXT_COLUMNS, *COORDINATE_COLUMNS]
+    return ", ".join(parts[order.index(c)] for c in REQUEST_COLUMNS)
+
+
+def _sql_outcome(malformed: str | None) -> str:
+    m = f"WHEN {malformed} THEN 'malformed_row' " if malformed else ""
+    return (f"CASE {m}WHEN r_unique_key IS NULL OR r_unique_key = '' THEN 'missing_key' "
+            f"WHEN {_sql_key('r_unique_key')} IS NULL THEN 'invalid_key' ELSE 'accepted' END")
+
+
+_ALL_NAMES_SQL = "[" + ", ".join(f"'{c}'" for c in REQUEST_COLUMNS) + "]"
+
+CSV_BOUND_SQL = (
+    "SELECT l.line_id, l.file_name, l.line_no, f.downloaded_at, len(l.fields) AS n_fields, "
+    "len(f.header) AS header_fields, "
+    + ", ".join(f"l.fields[list_position(f.header, '{c}')] AS r_{c}" for c in REQUEST_COLUMNS)
+    + f" FROM extract_lines l JOIN extract_files f USING (file_name) WHERE list_has_all(f.header, {_ALL_NAMES_SQL})"
+)
+
+CSV_TYPED_SQL = (
+    f"SELECT line_id, file_name, line_no, downloaded_at, {_sql_outcome('n_fields > header_fields')} AS outcome, "
+    f"{_sql_typed(lambda c: f'nullif({c}, {chr(39)}{chr(39)})')} FROM ({CSV_BOUND_SQL})"
+)
+
+API_TYPED_SQL = (
+    f"SELECT page_id, position, page_id * 1000000 + position AS record_id, fetched_at, "
+    f"{_sql_outcome(None)} AS outcome, {_sql_typed(lambda c: c)} FROM ({API_RECORDS_SQL})"
+)
+
+QUARANTINE_SQL = f"""
+SELECT line_id, file_name, line_no, outcome, CASE WHEN outcome = 'accepted' THEN unique_key END AS parsed_key
+FROM ({CSV_TYPED_SQL})
+"""

@@ -25,7 +25,7 @@ WITH p AS (
   SELECT page_id, CAST(body AS JSON) AS j FROM api_pages
   WHERE http_status = 200 AND json_type(CAST(body AS JSON)) = 'ARRAY'),
 e AS (SELECT page_id, CAST(g.i AS INTEGER) AS position, j -> CAST(g.i AS INTEGER) AS r
-      FROM p, LATERAL (SELECT unnest(range(json_array_length(j))) AS i) g)
+      FROM p, LATERAL (SELECT unnest(range(CAST(json_array_length(j) AS BIGINT))) AS i) g)
 SELECT page_id, position,
   r ->> 'unique_key' AS unique_key, r ->> 'created_date' AS created_date, r ->> 'closed_date' AS closed_date,
   r ->> 'agency' AS agency, r ->> 'complaint_type' AS complaint_type, r ->> 'descriptor' AS descriptor,
@@ -207,3 +207,98 @@ def late_arrivals(pages: DataFrame) -> DataFrame:
         .agg(F.min("fetched_at").alias("first_seen_at"))
     )
     return later.join(in_first, [*WINDOW, "unique_key"], "left_anti")
+
+
+CONFORM_SCHEMA_SQL = f"SELECT {', '.join(REQUEST_COLUMNS)} FROM ({JSON_PAGES_SQL})"
+
+EXTRACT_API_TO_CSV_SQL = (
+    "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in REQUEST_COLUMNS) + f" FROM ({JSON_PAGES_SQL})"
+)
+
+# The paging loop written as a recursive walk from offset 0.
+PAGED_SCAN_SQL = """
+WITH RECURSIVE p AS (
+  SELECT page_id, scan_id, page_offset, page_limit, http_status,
+         CASE WHEN http_status = 200 AND json_type(CAST(body AS JSON)) = 'ARRAY'
+              THEN json_array_length(CAST(body AS JSON)) END AS n,
+         row_number() OVER (PARTITION BY scan_id, page_offset ORDER BY fetched_at, page_id) AS rk
+  FROM api_pages),
+q AS (SELECT * FROM p WHERE rk = 1),
+walk AS (
+  SELECT scan_id, page_id, page_offset, page_limit, n, CAST(0 AS BIGINT) AS before
+  FROM q WHERE page_offset = 0
+  UNION ALL
+  SELECT q.scan_id, q.page_id, q.page_offset, q.page_limit, q.n, w.before + w.n
+  FROM walk w JOIN q ON q.scan_id = w.scan_id AND q.page_offset = w.page_offset + w.page_limit
+  WHERE w.n > 0),
+fin AS (SELECT scan_id, bool_or(n = 0) AS finished FROM walk GROUP BY scan_id),
+rec AS (
+  SELECT w.scan_id, w.page_id, w.page_offset, w.before, CAST(g.i AS INTEGER) AS position,
+         CAST(q2.body AS JSON) -> CAST(g.i AS INTEGER) ->> 'unique_key' AS unique_key
+  FROM walk w JOIN api_pages q2 ON q2.page_id = w.page_id,
+       LATERAL (SELECT unnest(range(CAST(w.n AS BIGINT))) AS i) g
+  WHERE w.n > 0)
+SELECT r.scan_id, r.before + r.position + 1 AS seq, r.page_offset, r.position, r.unique_key,
+       coalesce(f.finished, false) AS finished
+FROM rec r JOIN fin f USING (scan_id)
+"""
+
+API_SCAN_PROGRESS_SQL = """
+WITH RECURSIVE p AS (
+  SELECT *, CASE WHEN http_status = 200 AND json_type(CAST(body AS JSON)) = 'ARRAY'
+                 THEN json_array_length(CAST(body AS JSON)) END AS n FROM api_pages),
+w AS (SELECT slice_start, slice_end, count(DISTINCT scan_id) AS scans,
+             count(*) FILTER (WHERE http_status = 200) AS ok_pages,
+             count(*) FILTER (WHERE http_status <> 200) AS failed_pages,
+             CAST(coalesce(sum(n), 0) AS BIGINT) AS records
+      FROM p GROUP BY 1, 2),
+ok AS (SELECT scan_id, page_offset, min(page_limit) AS page_limit, min(n) AS n
+       FROM p WHERE http_status = 200 GROUP BY 1, 2),
+walk AS (
+  SELECT scan_id, page_offset, page_limit, n FROM ok WHERE page_offset = 0
+  UNION ALL
+  SELECT ok.scan_id, ok.page_offset, ok.page_limit, ok.n
+  FROM walk JOIN ok ON ok.scan_id = walk.scan_id AND ok.page_offset = walk.page_offset + walk.page_limit
+  WHERE coalesce(walk.n, 1) <> 0),
+per_scan AS (
+  SELECT s.slice_start, s.slice_end, s.scan_id, s.last_fetch,
+         coalesce(bool_or(walk.n = 0), false) AS complete,
+         coalesce(max(walk.page_offset + walk.page_limit), 0) AS resume
+  FROM (SELECT slice_start, slice_end, scan_id, max(fetched_at) AS last_fetch FROM p GROUP BY 1, 2, 3) s
+  LEFT JOIN walk ON walk.scan_id = s.scan_id
+  GROUP BY 1, 2, 3, 4),
+latest AS (SELECT slice_start, slice_end, bool_or(complete) AS completed,
+                  arg_max(resume, (last_fetch, scan_id)) AS resume
+           FROM per_scan GROUP BY 1, 2)
+SELECT w.slice_start, w.slice_end, w.scans, w.ok_pages, w.failed_pages, w.records, l.completed,
+       CASE WHEN NOT l.completed THEN CAST(l.resume AS BIGINT) END AS resume_offset
+FROM w JOIN latest l ON w.slice_start = l.slice_start AND w.slice_end = l.slice_end
+"""
+
+API_RECORDS_SQL = (
+    "SELECT page_id, scan_id, slice_start, slice_end, fetched_at, position, "
+    + ", ".join(f"r ->> '{c}' AS r_{c}" for c in REQUEST_COLUMNS)
+    + " FROM (SELECT p.*, CAST(g.i AS INTEGER) AS position, p.j -> CAST(g.i AS INTEGER) AS r FROM "
+    "(SELECT *, CAST(body AS JSON) AS j FROM api_pages WHERE http_status = 200 "
+    "AND json_type(CAST(body AS JSON)) = 'ARRAY') p, "
+    "LATERAL (SELECT unnest(range(CAST(json_array_length(p.j) AS BIGINT))) AS i) g)"
+)
+
+LATE_ARRIVALS_SQL = f"""
+WITH first_scan AS (
+  SELECT slice_start, slice_end, arg_min(scan_id, (first_fetch, scan_id)) AS scan_id
+  FROM (SELECT slice_start, slice_end, scan_id, min(fetched_at) AS first_fetch FROM api_pages GROUP BY 1, 2, 3)
+  GROUP BY 1, 2),
+r AS (SELECT slice_start, slice_end, scan_id, fetched_at, r_unique_key AS unique_key
+      FROM ({{records}}) WHERE r_unique_key IS NOT NULL),
+seen_first AS (SELECT DISTINCT r.slice_start, r.slice_end, r.unique_key FROM r
+               JOIN first_scan f USING (slice_start, slice_end) WHERE r.scan_id = f.scan_id)
+SELECT r.slice_start, r.slice_end, r.unique_key, min(r.fetched_at) AS first_seen_at
+FROM r JOIN first_scan f USING (slice_start, slice_end)
+WHERE r.scan_id <> f.scan_id
+  AND NOT EXISTS (SELECT 1 FROM seen_first s WHERE s.slice_start = r.slice_start
+                  AND s.slice_end = r.slice_end AND s.unique_key = r.unique_key)
+GROUP BY 1, 2, 3
+"""
+
+LATE_ARRIVALS_SQL = LATE_ARRIVALS_SQL.replace("{records}", API_RECORDS_SQL)
