@@ -1,8 +1,10 @@
 """The request table: a Parquet folder of append-only segments.
 
 Each append writes one new segment folder, so a write never touches the
-files of earlier loads, and a segment is visible only once Spark's commit
-has completed. Optional seed locations (for example an existing table that
+files of earlier loads. Readers take only segments whose Spark job commit
+finished (its ``_SUCCESS`` marker exists), so a job lost half-way through an
+append leaves nothing visible, and a replayed named append can redo it.
+Optional seed locations (for example an existing table that
 must not be rewritten) are read together with the segments. Keys are kept
 unique by the loads, not by the storage: run one writer at a time.
 """
@@ -32,21 +34,23 @@ class RequestTable:
     def create(cls, spark: SparkSession, path: str, seeds=(), reset: bool = False) -> "RequestTable":
         """Create the table with the fixed schema; ``reset`` empties an existing one."""
         empty = spark.createDataFrame([], REQUEST_READ_SCHEMA)
+        first = posixpath.join(path, f"{SEGMENT_PREFIX}00000000-init")
         if reset:
             empty.write.mode("overwrite").parquet(path)
-        elif not path_exists(spark, path):
-            empty.write.mode("errorifexists").parquet(path)
+            empty.write.mode("errorifexists").parquet(first)
+        elif not path_exists(spark, first):
+            empty.write.mode("errorifexists").parquet(first)
         return cls(spark, path, seeds)
 
+    def segments(self) -> list[str]:
+        """Paths of the segments whose write committed, in name order."""
+        return complete_segments(self.spark, self.path)
+
     def read(self) -> DataFrame:
-        own = (
-            self.spark.read.schema(REQUEST_READ_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .parquet(self.path)
-        )
-        if not self.seeds:
-            return own
-        return self.spark.read.schema(REQUEST_READ_SCHEMA).parquet(*self.seeds).unionByName(own)
+        paths = [*self.seeds, *self.segments()]
+        if not paths:
+            return self.spark.createDataFrame([], REQUEST_READ_SCHEMA)
+        return self.spark.read.schema(REQUEST_READ_SCHEMA).parquet(*paths)
 
     def keys(self) -> DataFrame:
         return self.read().select("unique_key")
@@ -72,6 +76,21 @@ class RequestTable:
         return self.spark.read.schema(REQUEST_READ_SCHEMA).parquet(path)
 
 
+def complete_segments(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        child = status.getPath()
+        if status.isDirectory() and child.getName().startswith(SEGMENT_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+                found.append(child.toString())
+    return sorted(found)
+
+
 def bulk_append(spark: SparkSession, path: str, batch: DataFrame, reset: bool = True) -> RequestTable:
     """Create or reset the table with its schema, then append the batch as is."""
     table = RequestTable.create(spark, path, reset=reset)
