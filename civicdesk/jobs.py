@@ -285,8 +285,11 @@ def profile_columns(spark, tables_dir):
 
 
 def profile_extract(spark, tables_dir, first_rows: int | None = None):
-    files = _files(spark, tables_dir)
-    return profiling.profile_extract(files, _lines(spark, tables_dir), profiling.longest_header(files), first_rows)
+    """Column profile per file; the missing header names per file and the first
+    suspicious records of each fully-headed file are written beside it."""
+    files, lines = _files(spark, tables_dir), _lines(spark, tables_dir)
+    report = profiling.write_profile_report(spark, files, lines, new_work_dir(spark, "profile"), first_rows)
+    return report["columns"]
 
 
 def profile_first_rows(spark, tables_dir, n: int = 200_000):

@@ -9,11 +9,13 @@ by values that belong in another column.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from civicdesk.functions.expressions import is_blank, text_length
 from civicdesk.schema import BOROUGH_NAMES, REQUEST_COLUMNS, STATUS_NAMES_IN_ZIP
-from civicdesk.sources.extracts import bind_fields, header_layout
+from civicdesk.sources.extracts import bind_fields, header_layout, missing_header_columns
 
 # Number of suspicious records listed per file, in line order.
 SUSPICIOUS_SAMPLE = 20
@@ -149,6 +151,30 @@ def suspicious_sample(files: DataFrame, lines: DataFrame, n: int = SUSPICIOUS_SA
     )
 
 
+def write_profile_report(spark, files: DataFrame, lines: DataFrame, out_dir: str, first_rows: int | None = None,
+                         sample: int = SUSPICIOUS_SAMPLE) -> dict[str, DataFrame]:
+    """Write the extract profile as three folders under ``out_dir`` and read them back.
+
+    ``columns``: per (file, header position) counts, blanks and longest value;
+    ``missing_headers``: files whose header lacks request names, naming them;
+    ``suspicious``: the first ``sample`` shifted-looking records of each file
+    whose header is complete, in line order.
+    """
+    if first_rows is not None:
+        lines = lines.where(F.col("line_no") <= int(first_rows))
+    parts = {
+        "columns": profile_extract(files, lines, longest_header(files)),
+        "missing_headers": missing_header_columns(files),
+        "suspicious": suspicious_sample(files, lines, sample),
+    }
+    out = {}
+    for name, df in parts.items():
+        path = posixpath.join(out_dir, name)
+        df.write.mode("errorifexists").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
 SUSPICIOUS_ROWS_SQL = """
 WITH f AS (
   SELECT file_name, header FROM extract_files
