@@ -297,26 +297,20 @@ def profile_first_rows(spark, tables_dir, n: int = 200_000):
 
 
 def quarantine(spark, tables_dir):
-    """Split extract records into accepted and rejected outputs; return both, stacked."""
-    work = new_work_dir(spark, "quarantine")
-    staged_path = posixpath.join(work, "classified")
-    classify_csv(_files(spark, tables_dir), _lines(spark, tables_dir)).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    accepted_path = posixpath.join(work, "accepted")
-    rejected_path = posixpath.join(work, "rejected")
-    staged.where(F.col("outcome") == ACCEPTED).select("line_id", "file_name", "line_no", *REQUEST_COLUMNS).write.parquet(
-        accepted_path
+    """Split extract records into accepted typed rows and rejects with a reason.
+
+    One write folders the typed records by outcome: ``outcome=accepted`` holds
+    the accepted rows, one folder per reason the rejects. The result is the
+    folder read back, one row per record.
+    """
+    path = posixpath.join(new_work_dir(spark, "quarantine"), "records")
+    classified = classify_csv(_files(spark, tables_dir), _lines(spark, tables_dir)).select(
+        "line_id", "file_name", "line_no", "outcome", *REQUEST_COLUMNS
     )
-    staged.where(F.col("outcome") != ACCEPTED).select(
-        "line_id", "file_name", "line_no", F.col("outcome").alias("reason")
-    ).write.parquet(rejected_path)
-    acc = spark.read.parquet(accepted_path).select(
-        "line_id", "file_name", "line_no", F.lit(ACCEPTED).alias("outcome"), F.col("unique_key").alias("parsed_key")
-    )
-    rej = spark.read.parquet(rejected_path).select(
-        "line_id", "file_name", "line_no", F.col("reason").alias("outcome"), F.lit(None).cast("bigint").alias("parsed_key")
-    )
-    return acc.unionByName(rej)
+    classified.write.partitionBy("outcome").parquet(path)
+    staged = spark.read.schema(classified.schema).parquet(path)
+    parsed = F.when(F.col("outcome") == ACCEPTED, F.col("unique_key"))
+    return staged.select("line_id", "file_name", "line_no", "outcome", parsed.alias("parsed_key"))
 
 
 # --- loads -------------------------------------------------------------------
