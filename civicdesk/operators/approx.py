@@ -16,17 +16,28 @@ def approx_distinct_keys(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct keys per month: a HyperLogLog++ sketch per month, exact for small months.
 
     ``keyed`` has columns month and unique_key. The sketch pass shuffles one
-    small sketch per month and task. Months the sketch puts under
-    ``EXACT_BELOW`` are then counted exactly; the month list is tiny, so
-    selecting their rows is a broadcast semi-join and only those rows shuffle.
+    small sketch per month and task; its result, one row per month, comes to
+    the driver. Months the sketch puts under ``EXACT_BELOW`` are then counted
+    exactly in a second pass that keeps only those months' rows, so only
+    they shuffle their keys. The input is read twice in all.
     """
-    sketch = keyed.groupBy("month").agg(F.approx_count_distinct("unique_key", rsd).alias("_approx"))
-    small = sketch.where(F.col("_approx") < EXACT_BELOW).select("month")
-    small_rows = keyed.join(F.broadcast(small), keyed["month"].eqNullSafe(small["month"]), "left_semi")
-    exact = small_rows.groupBy("month").agg(F.count_distinct("unique_key").alias("_exact"))
-    return sketch.join(exact, sketch["month"].eqNullSafe(exact["month"]), "left").select(
-        sketch["month"], F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("distinct_keys")
-    )
+    spark = keyed.sparkSession
+    sketch = [
+        (r["month"], int(r["_approx"]))
+        for r in keyed.groupBy("month").agg(F.approx_count_distinct("unique_key", rsd).alias("_approx")).collect()
+    ]
+    schema = "month date, distinct_keys bigint"
+    large = spark.createDataFrame([(m, n) for m, n in sketch if n >= EXACT_BELOW], schema)
+    small = [m for m, n in sketch if n < EXACT_BELOW]
+    if not small:
+        return large
+    month = F.col("month")
+    dated = [m for m in small if m is not None]
+    in_small = month.isin(dated) if dated else F.lit(False)
+    if None in small:
+        in_small = in_small | month.isNull()
+    exact = keyed.where(in_small).groupBy("month").agg(F.count_distinct("unique_key").cast("bigint").alias("distinct_keys"))
+    return large.unionByName(exact)
 
 
 def approx_top_categories(df: DataFrame, k: int = 10, group: str = "borough", category: str = "complaint_type") -> DataFrame:

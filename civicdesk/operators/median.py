@@ -61,7 +61,9 @@ def median_bounds(df: DataFrame, keys, value: str, bucket_bits: int = DEFAULT_BU
 
     t = targets.alias("t")
     c = counts.alias("c")
-    on = _null_safe_on(c, t, keys) & (c["_b"] == t["_b"])
+    # Null-safe on every key, so no inferred filter sets the two readers of
+    # ``counts`` apart and both reuse one exchange (one scan of the input).
+    on = _null_safe_on(c, t, [*keys, "_b"])
     picked = c.join(t, on, "inner").select(
         *[c[k].alias(k) for k in keys], c["_b"], c["_v"], c["_c"], t["_start"], t["_n"], t["_lo"], t["_hi"]
     )

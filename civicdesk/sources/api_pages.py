@@ -189,24 +189,23 @@ def scan_progress(pages: DataFrame) -> DataFrame:
 def late_arrivals(pages: DataFrame) -> DataFrame:
     """Keys a window's first scan missed that a later scan of it delivered.
 
-    The first scan is the one whose earliest page arrived first. Keys are
-    compared as exact text; first_seen_at is the earliest arrival of a page
-    delivering the key.
+    The first scan is the one whose earliest page arrived first; finding it
+    reads page metadata only. The records are then unpacked once and grouped
+    by (window, key): whether the first scan delivered the key, and the
+    earliest arrival of another scan's page delivering it. Keys are compared
+    as exact text.
     """
-    outline = page_outline(pages)
-    scan_start = outline.groupBy(*WINDOW, "scan_id").agg(F.min("fetched_at").alias("_first"))
+    scan_start = pages.groupBy(*WINDOW, "scan_id").agg(F.min("fetched_at").alias("_first"))
     first_scan = scan_start.groupBy(*WINDOW).agg(
         F.min_by("scan_id", F.struct("_first", "scan_id")).alias("_first_scan")
     )
     recs = page_records(pages, keep=("scan_id", *WINDOW, "fetched_at")).where(F.col("unique_key").isNotNull())
-    recs = recs.join(first_scan, list(WINDOW))
-    in_first = recs.where(F.col("scan_id") == F.col("_first_scan")).select(*WINDOW, "unique_key").distinct()
-    later = (
-        recs.where(F.col("scan_id") != F.col("_first_scan"))
-        .groupBy(*WINDOW, "unique_key")
-        .agg(F.min("fetched_at").alias("first_seen_at"))
+    in_first = F.col("scan_id") == F.col("_first_scan")
+    per_key = recs.join(first_scan, list(WINDOW)).groupBy(*WINDOW, "unique_key").agg(
+        F.bool_or(in_first).alias("_in_first"),
+        F.min(F.when(~in_first, F.col("fetched_at"))).alias("first_seen_at"),
     )
-    return later.join(in_first, [*WINDOW, "unique_key"], "left_anti")
+    return per_key.where(~F.col("_in_first")).select(*WINDOW, "unique_key", "first_seen_at")
 
 
 CONFORM_SCHEMA_SQL = f"SELECT {', '.join(REQUEST_COLUMNS)} FROM ({JSON_PAGES_SQL})"
