@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
+from civicdesk.plans.workspace import checkpoint_root
 from civicdesk.schema import RAW_RECORD_SCHEMA, REQUEST_COLUMNS
 
 RECORDS_TYPE = T.ArrayType(RAW_RECORD_SCHEMA)
@@ -145,8 +146,12 @@ def scan_progress(pages: DataFrame) -> DataFrame:
     the previous offset plus limit, up to an empty array. When no scan of a
     window is complete, resume_offset is the first offset from 0 that the
     latest scan (greatest last arrival) holds no status-200 page for.
+    Runs one job at once to checkpoint the page outline.
     """
-    outline = page_outline(pages)
+    # The outline (one small row per page, no body) feeds three aggregations;
+    # checkpointing it reads and measures the bodies once.
+    checkpoint_root(pages.sparkSession)
+    outline = page_outline(pages).checkpoint(eager=True)
     per_window = outline.groupBy(*WINDOW).agg(
         F.count_distinct("scan_id").alias("scans"),
         F.count_if(F.col("http_status") == OK).alias("ok_pages"),
