@@ -11,7 +11,8 @@ Every value arrives as text, with the slice, offset and array position of
 its record, which give the arrival order the loads need. The fetch is a
 function ``fetch(slice_start, slice_end, offset, limit, options) -> list``;
 the default one calls the HTTP API, and ``fetch`` may name another as
-``module:function`` (it must be importable on the executors).
+``module:function`` (it must be importable on the executors), or
+:func:`source_with_fetch` binds a callable.
 
 Usage::
 
@@ -86,8 +87,11 @@ class PagedRequestReader(DataSourceReader):
         o = self.options
         return [SlicePartition(a, b) for a, b in date_slices(o["start"], o["end"], int(o.get("slice_days", "7")))]
 
+    def fetch_function(self):
+        return _resolve(self.options.get("fetch"))
+
     def read(self, partition: SlicePartition):
-        fetch = _resolve(self.options.get("fetch"))
+        fetch = self.fetch_function()
         limit = int(self.options.get("page_limit", "50000"))
         pause = float(self.options.get("pause_seconds", "0"))
         slice_start = dt.date.fromisoformat(partition.start)
@@ -117,3 +121,21 @@ class PagedRequestSource(DataSource):
 
     def reader(self, schema) -> PagedRequestReader:
         return PagedRequestReader(self.options)
+
+
+def source_with_fetch(fetch) -> type[PagedRequestSource]:
+    """A source class bound to a fetch callable instead of a ``module:function`` name.
+
+    Spark ships the class and the callable to the executors by pickling, so
+    the callable need not be importable there.
+    """
+
+    class BoundReader(PagedRequestReader):
+        def fetch_function(self):
+            return fetch
+
+    class BoundSource(PagedRequestSource):
+        def reader(self, schema) -> PagedRequestReader:
+            return BoundReader(self.options)
+
+    return BoundSource

@@ -92,3 +92,19 @@ def test_paged_source_reads_each_row_once(spark, scratch):
     with open(log_file) as fh:
         fetches = [line.split() for line in fh]
     assert sum(1 for s, _ in fetches if s == "2024-01-01") == 4
+
+
+def test_paged_source_with_a_bound_fetch_pages_until_empty(spark):
+    from civicdesk.sources.paged_source import source_with_fetch
+
+    # Made-up records: seven in one slice, served three per page.
+    records = [{"unique_key": str(k), "created_date": "2024-01-02T00:00:00"} for k in range(7)]
+
+    def fetch(slice_start, slice_end, offset, limit, options):
+        return records[offset:offset + limit] if slice_start == "2024-01-01" else []
+
+    spark.dataSource.register(source_with_fetch(fetch))
+    df = (spark.read.format("paged_requests").option("start", "2024-01-01").option("end", "2024-01-14")
+          .option("slice_days", "7").option("page_limit", "3").load())
+    got = sorted((int(r.unique_key), r.page_offset, r.position) for r in df.collect())
+    assert got == [(k, (k // 3) * 3, k % 3) for k in range(7)]
