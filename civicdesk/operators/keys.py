@@ -8,22 +8,59 @@ from civicdesk.plans.cleaning import ACCEPTED, API_TYPED_SQL, CSV_TYPED_SQL
 from civicdesk.schema import REQUEST_COLUMNS
 
 
+# Incoming record counts up to this are checked against the stored table by
+# broadcasting their keys (8 bytes each); above it the stored rows are
+# matched with a shuffled semi-join.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
 def _typed(df: DataFrame, source: str) -> DataFrame:
     return df.select(F.lit(source).alias("source"), F.struct(*REQUEST_COLUMNS).alias("row"), "unique_key")
 
 
+def _accepted(csv_records: DataFrame, api_records: DataFrame) -> DataFrame:
+    """Accepted incoming records of both sources, with source and record id."""
+    ok = F.col("outcome") == ACCEPTED
+    return (
+        csv_records.where(ok)
+        .select(F.lit("csv").alias("source"), F.col("line_id").alias("record_id"), *REQUEST_COLUMNS)
+        .unionByName(api_records.where(ok).select(F.lit("api").alias("source"), "record_id", *REQUEST_COLUMNS))
+    )
+
+
+def stored_matching(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, bool]:
+    """Stored rows whose key occurs in ``incoming``, and whether that set is small.
+
+    Stored keys are unique, so only these rows can collide with incoming
+    records. One pass over the incoming records finds their count and key
+    range; the range is pushed to the stored table's scan, and when the
+    count is under ``BROADCAST_KEY_LIMIT`` the incoming keys are broadcast,
+    so the stored table is filtered map-side and never shuffled. The match
+    then has at most that many rows (the second value is True).
+    """
+    b = incoming.agg(F.count(F.lit(1)).alias("n"), F.min("unique_key").alias("lo"), F.max("unique_key").alias("hi")).first()
+    if b["lo"] is None:
+        return stored.limit(0), True
+    k = F.col("unique_key")
+    ranged = stored.where(k.between(F.lit(b["lo"]), F.lit(b["hi"])))
+    keys = incoming.select("unique_key")
+    small = int(b["n"]) <= BROADCAST_KEY_LIMIT
+    return ranged.join(F.broadcast(keys) if small else keys, "unique_key", "left_semi"), small
+
+
 def duplicate_keys(stored: DataFrame, csv_records: DataFrame, api_records: DataFrame) -> DataFrame:
     """Keys seen more than once across the stored rows and accepted records.
 
     occurrences counts every row (repeats included), sources the number of
     the three inputs holding the key, versions the distinct contents of the
-    12 typed columns (NULL equal to NULL). One shuffle on the key; identical
-    rows collapse map-side before it.
+    12 typed columns (NULL equal to NULL). Only stored rows whose key also
+    arrives take part (stored keys are unique). One shuffle on the key;
+    identical rows collapse map-side before it.
     """
-    rows = (
-        _typed(stored, "stored")
-        .unionByName(_typed(csv_records.where(F.col("outcome") == ACCEPTED), "csv"))
-        .unionByName(_typed(api_records.where(F.col("outcome") == ACCEPTED), "api"))
+    incoming = _accepted(csv_records, api_records)
+    matched, _ = stored_matching(stored, incoming)
+    rows = _typed(matched, "stored").unionByName(
+        incoming.select("source", F.struct(*REQUEST_COLUMNS).alias("row"), "unique_key")
     )
     per_version = rows.groupBy("unique_key", "row", "source").agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_version.groupBy("unique_key").agg(
@@ -42,17 +79,11 @@ def key_conflicts(stored: DataFrame, csv_records: DataFrame, api_records: DataFr
     This is what first write wins throws away. ``changed`` lists the differing
     columns in table order (NULL equals NULL, text compared exactly).
     """
-    incoming = (
-        csv_records.where(F.col("outcome") == ACCEPTED)
-        .select(F.lit("csv").alias("source"), F.col("line_id").alias("record_id"), *REQUEST_COLUMNS)
-        .unionByName(
-            api_records.where(F.col("outcome") == ACCEPTED).select(
-                F.lit("api").alias("source"), "record_id", *REQUEST_COLUMNS
-            )
-        )
-    )
-    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in REQUEST_COLUMNS])
-    joined = incoming.join(s, incoming["unique_key"] == s["_s_unique_key"])
+    incoming = _accepted(csv_records, api_records)
+    matched, small = stored_matching(stored, incoming)
+    s = matched.select(*[F.col(c).alias(f"_s_{c}") for c in REQUEST_COLUMNS])
+    # The matched stored rows are at most the incoming count: broadcast when that is small.
+    joined = incoming.join(F.broadcast(s) if small else s, incoming["unique_key"] == s["_s_unique_key"])
     others = [c for c in REQUEST_COLUMNS if c != "unique_key"]
     changed = F.array_compact(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_s_{c}")), F.lit(c)) for c in others])
