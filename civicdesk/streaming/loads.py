@@ -74,14 +74,12 @@ class _BatchLoad:
         if path_exists(spark, posixpath.join(self.table.segment_path(segment), "_SUCCESS")):
             return
         attempt = posixpath.join(self.work_dir, "batches", f"{segment}-{uuid.uuid4().hex[:8]}")
+        metrics = posixpath.join(self.work_dir, "metrics", f"batch_id={batch_id}")
         if self.source == "api":
-            result = loads.load_api_pages(spark, self.table, batch, attempt, segment=segment)
+            loads.load_api_pages(spark, self.table, batch, attempt, segment=segment, metrics_path=metrics)
         else:
             lines = self.lines.join(batch.select("file_name"), "file_name", "left_semi")
-            result = loads.load_csv_extract(spark, self.table, batch, lines, attempt, segment=segment)
-        result.metrics.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            posixpath.join(self.work_dir, "metrics", f"batch_id={batch_id}")
-        )
+            loads.load_csv_extract(spark, self.table, batch, lines, attempt, segment=segment, metrics_path=metrics)
 
 
 def stream_load_api(pages: DataFrame, table: RequestTable, work_dir: str, checkpoint: str,

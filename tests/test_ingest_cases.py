@@ -134,3 +134,17 @@ def test_paging_replay_stops_at_empty_page(spark):
         [(1, i + 1, str(i), True) for i in range(5)] + [(2, 1, "0", False), (2, 2, "1", False)])
     prog = scan_progress(pages).first()
     assert (prog.scans, prog.ok_pages, prog.failed_pages, prog.records, prog.completed) == (2, 5, 1, 7, True)
+
+
+def test_upsert_takes_the_newest_state_and_a_rerun_changes_nothing(spark, scratch):
+    stored = requests_df(spark, [request(1, agency="a"), request(2, agency="b")])
+    stored.write.parquet(scratch + "/stored")
+    table = RequestTable.create(spark, scratch + "/table", seeds=[scratch + "/stored"])
+    early = [{"unique_key": "1", "agency": "a1"}, {"unique_key": "3", "agency": "c"}]
+    late = [{"unique_key": "1", "agency": "a2"}, {"unique_key": ""}]
+    pages = pages_df(spark, [page(2, late, offset=20), page(1, early)])
+    once = loads.upsert_from_pages(spark, table, pages, scratch + "/u1")
+    got = sorted((r.unique_key, r.agency) for r in once.read().collect())
+    assert got == [(1, "a2"), (2, "b"), (3, "c")]
+    twice = loads.upsert_from_pages(spark, once, pages, scratch + "/u2")
+    assert sorted(tuple(r) for r in twice.read().collect()) == sorted(tuple(r) for r in once.read().collect())
