@@ -9,10 +9,11 @@ from civicdesk.sources.api_pages import page_records
 from civicdesk.sources.csv_files import read_csv_text, write_csv
 
 
-def extract_api_to_csv(spark: SparkSession, pages: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def extract_api_to_csv(spark: SparkSession, pages: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write every record of status-200 array pages as CSV text, in arrival order.
 
-    Absent fields are empty, extra fields dropped, repeats kept. A global
+    Absent fields are empty, extra fields dropped, repeats kept. ``path``
+    must be a new folder unless the caller passes ``mode="overwrite"``. A global
     sort on (fetched_at, page_id, position) range-partitions the records, so
     part files follow arrival order. Returns the folder read back as text.
     """

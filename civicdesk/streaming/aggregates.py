@@ -5,13 +5,15 @@ query's checkpoint, so a restart continues the counts. There is no
 watermark: rows for old months still count whenever they arrive, and the
 state stays bounded by the number of groups, not by the rows.
 
-Each micro-batch writes the full current result as a snapshot folder named
-by its batch id; :func:`latest_snapshot` reads the newest one.
+Each micro-batch writes the full current result as a new snapshot folder
+under its batch id; :func:`latest_snapshot` reads the newest one. Nothing
+is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,10 @@ class _Snapshot:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         result = self.finish(batch) if self.finish else batch
-        result.write.mode("overwrite").parquet(posixpath.join(self.out_dir, f"batch_id={batch_id}"))
+        attempt = "a" + uuid.uuid4().hex[:12]
+        result.write.mode("errorifexists").parquet(
+            posixpath.join(self.out_dir, f"batch_id={batch_id}", f"attempt={attempt}")
+        )
 
 
 def _start(agg: DataFrame, out_dir: str, checkpoint: str, finish=None, available_now: bool = True) -> StreamingQuery:
@@ -72,7 +77,11 @@ def stream_summary(requests: DataFrame, out_dir: str, checkpoint: str, available
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest snapshot written by a streaming report."""
+    """The newest snapshot written by a streaming report.
+
+    A batch redone after a stop writes its snapshot again as a new attempt
+    (both attempts hold the same state); one attempt is taken.
+    """
     snaps = spark.read.parquet(out_dir)
-    newest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(newest, "batch_id").drop("batch_id")
+    newest = snaps.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).orderBy(F.desc("batch_id")).limit(1)
+    return snaps.join(newest, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")

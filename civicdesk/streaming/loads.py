@@ -4,9 +4,10 @@ Each micro-batch runs the batch load on its own records, with first write
 wins against everything already in the table, and appends one segment
 named after the batch id. Progress lives in the query's checkpoint: a batch
 whose output committed is never run again, and a batch interrupted half-way
-is re-run by Spark with the same input; its segment was never committed, so
-readers never saw it and the re-run simply writes it again. A restart
-therefore never writes a key twice.
+is re-run by Spark with the same input. If its segment never committed,
+readers never saw it and the re-run writes a new attempt; if it did, the
+re-run finds it and writes nothing. A restart therefore never writes a key
+twice, and nothing is deleted.
 
 Records are loaded in stream order; within a micro-batch, by arrival
 (fetched_at, page_id, position for pages; downloaded_at, file_name, line_no
@@ -71,10 +72,11 @@ class _BatchLoad:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         segment = _batch_segment(self.source, batch_id)
-        if path_exists(spark, posixpath.join(self.table.segment_path(segment), "_SUCCESS")):
+        if self.table.committed_segment(segment) is not None:
             return
-        attempt = posixpath.join(self.work_dir, "batches", f"{segment}-{uuid.uuid4().hex[:8]}")
-        metrics = posixpath.join(self.work_dir, "metrics", f"batch_id={batch_id}")
+        run = "a" + uuid.uuid4().hex[:12]
+        attempt = posixpath.join(self.work_dir, "batches", f"{segment}-{run}")
+        metrics = posixpath.join(self.work_dir, "metrics", f"batch_id={batch_id}", f"attempt={run}")
         if self.source == "api":
             loads.load_api_pages(spark, self.table, batch, attempt, segment=segment, metrics_path=metrics)
         else:
@@ -107,8 +109,19 @@ def stream_load_csv(files: DataFrame, lines: DataFrame, table: RequestTable, wor
 
 
 def running_metrics(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Counts per (source, outcome) summed over all finished batches."""
+    """Counts per (source, outcome) summed over all finished batches.
+
+    A batch redone after a stop may have counts from more than one attempt;
+    they are equal (the same staged input against the same committed
+    segment), so one attempt per batch is taken.
+    """
     path = posixpath.join(work_dir, "metrics")
     if not path_exists(spark, path):
         return spark.createDataFrame([], "source string, outcome string, records bigint")
-    return spark.read.parquet(path).groupBy("source", "outcome").agg(F.sum("records").cast("bigint").alias("records"))
+    rows = spark.read.parquet(path)
+    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return (
+        rows.join(first, ["batch_id", "attempt"], "left_semi")
+        .groupBy("source", "outcome")
+        .agg(F.sum("records").cast("bigint").alias("records"))
+    )

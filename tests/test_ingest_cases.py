@@ -148,3 +148,21 @@ def test_upsert_takes_the_newest_state_and_a_rerun_changes_nothing(spark, scratc
     assert got == [(1, "a2"), (2, "b"), (3, "c")]
     twice = loads.upsert_from_pages(spark, once, pages, scratch + "/u2")
     assert sorted(tuple(r) for r in twice.read().collect()) == sorted(tuple(r) for r in once.read().collect())
+
+
+def test_reset_starts_an_empty_generation_and_keeps_old_files(spark, scratch):
+    from civicdesk.plans.table import bulk_append
+
+    first = bulk_append(spark, scratch + "/t", requests_df(spark, [request(1), request(2)]))
+    old_segments = first.segments()
+    again = bulk_append(spark, scratch + "/t", requests_df(spark, [request(3)]))
+    assert [r.unique_key for r in again.read().collect()] == [3]
+    assert all(os.path.exists(p.removeprefix("file:")) for p in old_segments)
+
+
+def test_a_replayed_named_append_writes_nothing_twice(spark, scratch):
+    table = RequestTable.create(spark, scratch + "/t")
+    rows = requests_df(spark, [request(1)])
+    first = table.append(rows, "batch-1")
+    assert table.append(requests_df(spark, [request(2)]), "batch-1") == first
+    assert [r.unique_key for r in table.read().collect()] == [1]
