@@ -10,7 +10,9 @@ folder written by Spark has one file per task, so reads stay parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from civicdesk.schema import REQUEST_COLUMNS, REQUEST_READ_SCHEMA, project_strict
 
@@ -53,3 +55,59 @@ def read_requests_csv(spark: SparkSession, path: str) -> DataFrame:
     """A request CSV folder, bound by header name and cast to the table types."""
     text = project_strict(read_csv_text(spark, path), REQUEST_COLUMNS)
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REQUEST_READ_SCHEMA])
+
+
+def read_extract_folder(spark: SparkSession, path: str, work_dir: str, max_fields: int = 256) -> tuple[DataFrame, DataFrame]:
+    """A folder of raw CSV extract files as the (files, lines) pair the CSV load takes.
+
+    Each file has its own header line, so files with different column orders
+    or extra columns bind correctly later. Records are parsed once with up to
+    ``max_fields`` text fields (quotes doubled, embedded newlines kept, an
+    empty field is ''), staged as Parquet under ``work_dir``, and numbered in
+    file order: a file is read by one task from start to end, so the
+    position of a record is its row id minus the id of its file's header
+    line. That needs one small aggregation per file, never a window over a
+    file's records. Spark's CSV reader gives no field count, so a record's
+    count is the position of its last non-empty field: trailing empty fields
+    are not counted.
+
+    files: file_name, window_start and window_end (NULL: unknown for raw
+    files), downloaded_at (the file's modification time), header.
+    lines: line_id (increasing with position), file_name, line_no (1-based,
+    header not counted), fields (the record's fields in file order).
+    """
+    cols = [f"_c{i}" for i in range(max_fields)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+    raw = (
+        spark.read.schema(schema)
+        .options(header="false", multiLine="true", quote='"', escape='"', emptyValue="",
+                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", mode="PERMISSIVE",
+                 encoding="UTF-8")
+        .csv(path)
+    )
+    n = F.coalesce(F.greatest(*[F.when(F.col(c).isNotNull(), F.lit(i + 1)) for i, c in enumerate(cols)]), F.lit(0))
+    values = F.transform(F.slice(F.array(*[F.col(c) for c in cols]), 1, n), lambda v: F.coalesce(v, F.lit("")))
+    staged_path = posixpath.join(work_dir, "raw_records")
+    raw.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("downloaded_at"),
+        F.monotonically_increasing_id().alias("row_id"),
+        values.alias("fields"),
+    ).write.mode("errorifexists").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    starts = staged.groupBy("file_name").agg(F.min("row_id").alias("header_id"), F.max("downloaded_at").alias("downloaded_at"))
+    headers = staged.join(starts.select("file_name", F.col("header_id").alias("row_id")), ["file_name", "row_id"], "left_semi")
+    files = starts.join(headers.select("file_name", F.col("fields").alias("header")), "file_name").select(
+        "file_name",
+        F.lit(None).cast("date").alias("window_start"),
+        F.lit(None).cast("date").alias("window_end"),
+        "downloaded_at",
+        "header",
+    )
+    lines = staged.join(starts.select("file_name", "header_id"), "file_name").select(
+        F.col("row_id").alias("line_id"),
+        "file_name",
+        (F.col("row_id") - F.col("header_id")).alias("line_no"),
+        "fields",
+    ).where(F.col("line_no") >= 1)
+    return files, lines

@@ -166,3 +166,43 @@ def test_a_replayed_named_append_writes_nothing_twice(spark, scratch):
     first = table.append(rows, "batch-1")
     assert table.append(requests_df(spark, [request(2)]), "batch-1") == first
     assert [r.unique_key for r in table.read().collect()] == [1]
+
+
+def test_raw_csv_extract_files_load_like_the_parsed_tables(spark, scratch):
+    import csv
+
+    from civicdesk.sources.csv_files import read_extract_folder
+    from civicdesk.sources.tables import read_table, table_path
+    from oracle import data_dir
+
+    tables = data_dir("sf0.01")
+    files, lines = read_table(spark, tables, "extract_files"), read_table(spark, tables, "extract_lines")
+    os.makedirs(scratch + "/raw")
+    for i, f in enumerate(files.orderBy("downloaded_at", "file_name").collect()):
+        target = os.path.join(scratch, "raw", f.file_name)
+        with open(target, "w", newline="", encoding="utf-8") as fh:
+            out = csv.writer(fh, lineterminator="\n")
+            out.writerow(f.header)
+            for r in lines.where(F.col("file_name") == f.file_name).orderBy("line_no").collect():
+                out.writerow(r.fields)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    raw_files, raw_lines = read_extract_folder(spark, scratch + "/raw", scratch + "/work")
+    assert sorted((r.file_name, tuple(r.header)) for r in raw_files.collect()) == sorted(
+        (r.file_name, tuple(r.header)) for r in files.collect())
+    # A raw record's count ends at its last non-empty field, so compare fields up to there.
+    def trimmed(df):
+        got = {}
+        for r in df.collect():
+            fields = list(r.fields)
+            while fields and fields[-1] == "":
+                fields.pop()
+            got[(r.file_name, r.line_no)] = fields
+        return got
+    assert trimmed(raw_lines) == trimmed(lines)
+
+    stored = table_path(tables, "service_requests")
+    a = RequestTable.create(spark, scratch + "/a", seeds=[stored])
+    b = RequestTable.create(spark, scratch + "/b", seeds=[stored])
+    loads.load_csv_extract(spark, a, files, lines, scratch + "/la")
+    loads.load_csv_extract(spark, b, raw_files, raw_lines, scratch + "/lb")
+    assert sorted(tuple(r) for r in a.read().collect()) == sorted(tuple(r) for r in b.read().collect())
