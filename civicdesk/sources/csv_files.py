@@ -71,7 +71,8 @@ def read_extract_folder(spark: SparkSession, path: str, work_dir: str, max_field
     count is the position of its last non-empty field: trailing empty fields
     are not counted.
 
-    files: file_name, window_start and window_end (NULL: unknown for raw
+    files: file_name (the file's full path, unique even where sub-folders
+    reuse a name), window_start and window_end (NULL: unknown for raw
     files), downloaded_at (the file's modification time), header.
     lines: line_id (increasing with position), file_name, line_no (1-based,
     header not counted), fields (the record's fields in file order).
@@ -80,7 +81,7 @@ def read_extract_folder(spark: SparkSession, path: str, work_dir: str, max_field
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
     raw = (
         spark.read.schema(schema)
-        .options(header="false", multiLine="true", quote='"', escape='"', emptyValue="",
+        .options(header="false", multiLine="true", recursiveFileLookup="true", quote='"', escape='"', emptyValue="",
                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", mode="PERMISSIVE",
                  encoding="UTF-8")
         .csv(path)
@@ -89,7 +90,7 @@ def read_extract_folder(spark: SparkSession, path: str, work_dir: str, max_field
     values = F.transform(F.slice(F.array(*[F.col(c) for c in cols]), 1, n), lambda v: F.coalesce(v, F.lit("")))
     staged_path = posixpath.join(work_dir, "raw_records")
     raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("downloaded_at"),
         F.monotonically_increasing_id().alias("row_id"),
         values.alias("fields"),

@@ -187,7 +187,10 @@ def test_raw_csv_extract_files_load_like_the_parsed_tables(spark, scratch):
                 out.writerow(r.fields)
         os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
     raw_files, raw_lines = read_extract_folder(spark, scratch + "/raw", scratch + "/work")
-    assert sorted((r.file_name, tuple(r.header)) for r in raw_files.collect()) == sorted(
+    def base(name):
+        return name.rsplit("/", 1)[-1]
+
+    assert sorted((base(r.file_name), tuple(r.header)) for r in raw_files.collect()) == sorted(
         (r.file_name, tuple(r.header)) for r in files.collect())
     # A raw record's count ends at its last non-empty field, so compare fields up to there.
     def trimmed(df):
@@ -196,7 +199,7 @@ def test_raw_csv_extract_files_load_like_the_parsed_tables(spark, scratch):
             fields = list(r.fields)
             while fields and fields[-1] == "":
                 fields.pop()
-            got[(r.file_name, r.line_no)] = fields
+            got[(base(r.file_name), r.line_no)] = fields
         return got
     assert trimmed(raw_lines) == trimmed(lines)
 
