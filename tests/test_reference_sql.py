@@ -4,7 +4,7 @@ import pytest
 
 from civicdesk import jobs
 from civicdesk.operators import durations, keys, profiling, reports
-from civicdesk.plans import cleaning, loads
+from civicdesk.plans import cleaning, loads, report_set
 from civicdesk.sources import api_pages, extracts
 from oracle import compare, data_dir
 
@@ -49,6 +49,7 @@ CASES = [
     (jobs.top_categories_drilldown, reports.TOP_CATEGORIES_DRILLDOWN_SQL),
     (jobs.group_options, reports.GROUP_OPTIONS_SQL),
     (jobs.headline, reports.HEADLINE_SQL),
+    (jobs.dashboard_report_set, report_set.DASHBOARD_REPORT_SET_SQL),
     (jobs.monthly_type_counts, reports.MONTHLY_TYPE_COUNTS_SQL),
     (jobs.overrepresentation_by_month, reports.OVERREPRESENTATION_BY_MONTH_SQL),
     (jobs.category_share_by_month, reports.CATEGORY_SHARE_BY_MONTH_SQL),
