@@ -17,7 +17,7 @@ def approx_distinct_keys(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     ``keyed`` has columns month and unique_key. The sketch pass shuffles one
     small sketch per month and task; its result, one row per month, comes to
-    the driver. Months the sketch puts under ``EXACT_BELOW`` are then counted
+    Spark's driver. Months the sketch puts under ``EXACT_BELOW`` are then counted
     exactly in a second pass that keeps only those months' rows, so only
     they shuffle their keys. The input is read twice in all.
     """

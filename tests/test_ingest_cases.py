@@ -209,3 +209,16 @@ def test_raw_csv_extract_files_load_like_the_parsed_tables(spark, scratch):
     loads.load_csv_extract(spark, a, files, lines, scratch + "/la")
     loads.load_csv_extract(spark, b, raw_files, raw_lines, scratch + "/lb")
     assert sorted(tuple(r) for r in a.read().collect()) == sorted(tuple(r) for r in b.read().collect())
+
+
+def test_profile_report_lists_missing_names_and_the_first_suspicious_records(spark, scratch):
+    full, lines = extract_df(spark, REQUEST_COLUMNS,
+                             [text_record(str(i), zip_code="BRONX" if i % 2 else "10001") for i in range(1, 50)])
+    partial, _ = extract_df(spark, [c for c in REQUEST_COLUMNS if c != "status"], [], name="g.csv")
+    report = profiling.write_profile_report(spark, full.unionByName(partial), lines, scratch + "/profile")
+    missing = {r.file_name: list(r.missing_columns) for r in report["missing_headers"].collect()}
+    assert missing == {"g.csv": ["status"]}
+    sample = [r.line_no for r in report["suspicious"].orderBy("line_no").collect()]
+    assert sample == list(range(1, 40, 2))
+    columns = {r.column_name: r for r in report["columns"].where(F.col("file_name") == "f.csv").collect()}
+    assert columns["incident_zip"].row_count == 49 and columns["incident_zip"].header_ok
