@@ -18,6 +18,7 @@ from civicdesk.functions.parsing import empty_to_null, key_status, parse_coordin
 from civicdesk.operators import approx, durations, keys, ordering, profiling, reports
 from civicdesk.plans import extract, loads, report_set as report_set_plan
 from civicdesk.plans.cleaning import ACCEPTED, classify_api, classify_csv
+from civicdesk.plans.cleaning import reject_report as reject_report_plan
 from civicdesk.plans.table import RequestTable, bulk_append as bulk_append_table, read_window_by_month, write_by_month
 from civicdesk.plans.workspace import new_work_dir
 from civicdesk.schema import REQUEST_COLUMNS, TEXT_COLUMNS
@@ -313,6 +314,11 @@ def quarantine(spark, tables_dir):
     return staged.select("line_id", "file_name", "line_no", "outcome", parsed.alias("parsed_key"))
 
 
+def reject_report(spark, tables_dir):
+    """Rejected extract and API records per source, origin and reason."""
+    return reject_report_plan(_files(spark, tables_dir), _lines(spark, tables_dir), _pages(spark, tables_dir))
+
+
 # --- loads -------------------------------------------------------------------
 
 def load_csv_extract(spark, tables_dir):

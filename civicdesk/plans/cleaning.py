@@ -137,3 +137,39 @@ QUARANTINE_SQL = f"""
 SELECT line_id, file_name, line_no, outcome, CASE WHEN outcome = 'accepted' THEN unique_key END AS parsed_key
 FROM ({CSV_TYPED_SQL})
 """
+
+
+def reject_report(files: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
+    """Rejected records per source, origin and reason, so an extract can be fixed before a reload.
+
+    origin is the extract's file name for CSV records, and the requested
+    window ``slice_start/slice_end`` for API records. records counts the
+    rejects; first_record_id is the smallest record id (line_id, or
+    page_id * 1,000,000 + position) among them, a place to start looking.
+    Counts combine map-side, so a file holding most rejects costs one row
+    per task in the shuffle.
+    """
+    csv = classify_csv(files, lines).select(
+        F.lit("csv").alias("source"), F.col("file_name").alias("origin"), "outcome", F.col("line_id").alias("record_id")
+    )
+    recs = page_records(pages, keep=("page_id", "slice_start", "slice_end"))
+    api = recs.select(
+        F.lit("api").alias("source"),
+        F.concat_ws("/", F.col("slice_start").cast("string"), F.col("slice_end").cast("string")).alias("origin"),
+        outcome().alias("outcome"),
+        record_id().alias("record_id"),
+    )
+    rejected = csv.unionByName(api).where(F.col("outcome") != ACCEPTED)
+    return rejected.groupBy("source", "origin", F.col("outcome").alias("reason")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("record_id").alias("first_record_id")
+    )
+
+
+REJECT_REPORT_SQL = f"""
+WITH c AS (SELECT 'csv' AS source, file_name AS origin, outcome, line_id AS record_id FROM ({CSV_TYPED_SQL})),
+a AS (SELECT 'api' AS source, CAST(slice_start AS VARCHAR) || '/' || CAST(slice_end AS VARCHAR) AS origin,
+             {_sql_outcome(None)} AS outcome, page_id * 1000000 + position AS record_id FROM ({API_RECORDS_SQL}))
+SELECT source, origin, outcome AS reason, count(*) AS records, min(record_id) AS first_record_id
+FROM (SELECT * FROM c UNION ALL SELECT * FROM a) WHERE outcome <> 'accepted'
+GROUP BY 1, 2, 3
+"""

@@ -25,6 +25,7 @@ CASES = [
     (jobs.load_all_sources, loads.LOAD_ALL_SOURCES_SQL),
     (jobs.bulk_append, jobs.BULK_APPEND_SQL),
     (jobs.quarantine, cleaning.QUARANTINE_SQL),
+    (jobs.reject_report, cleaning.REJECT_REPORT_SQL),
     (jobs.load_metrics, loads.LOAD_METRICS_SQL),
     (jobs.upsert_from_pages, loads.UPSERT_FROM_PAGES_SQL),
     (jobs.profile_extract, profiling.PROFILE_EXTRACT_SQL),
