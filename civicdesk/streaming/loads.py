@@ -80,7 +80,10 @@ class _BatchLoad:
         if self.source == "api":
             loads.load_api_pages(spark, self.table, batch, attempt, segment=segment, metrics_path=metrics)
         else:
-            lines = self.lines.join(batch.select("file_name"), "file_name", "left_semi")
+            # The batch names few files (bounded by the trigger size): push their
+            # names into the scan of the records instead of joining every record.
+            names = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
+            lines = self.lines.where(F.col("file_name").isin(names)) if names else self.lines.limit(0)
             loads.load_csv_extract(spark, self.table, batch, lines, attempt, segment=segment, metrics_path=metrics)
 
 
