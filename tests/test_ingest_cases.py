@@ -1,7 +1,6 @@
 """Parsing, null rules, loads and CSV handling on hand-built records. All rows are made up."""
 
 import datetime as dt
-import json
 import os
 
 from pyspark.sql import functions as F

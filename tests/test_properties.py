@@ -1,12 +1,10 @@
 """Properties: idempotent loads, balanced counts, partition-independent results."""
 
-import datetime as dt
 import decimal
 import json
 import os
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from civicdesk import jobs
 from civicdesk.functions.expressions import ratio_half_up
