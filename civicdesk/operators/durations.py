@@ -13,7 +13,7 @@ from civicdesk.functions.expressions import (
     month_of,
     ratio_half_up,
 )
-from civicdesk.operators.median import median_bounds
+from civicdesk.operators.median import median_bounds, median_bounds_of_counts
 
 # DuckDB references. Durations are integer microseconds; the median of two
 # middle values is kept exact as their sum s, and half-up rounding to two
@@ -121,6 +121,18 @@ def median_duration(
     return bounds.select(*cols)
 
 
+def median_of_counts(counts: DataFrame, group="agency", unit: str = "days", value: str = "_micros",
+                     count: str = "_n") -> DataFrame:
+    """Exact median per group, half-up to 2 places, from counts per (group, valid duration in µs)."""
+    bounds = median_bounds_of_counts(counts, [group], value, count)
+    total = F.col("lo_value").cast("decimal(38,0)") + F.col("hi_value").cast("decimal(38,0)")
+    name = f"median_response_{unit}"
+    per_unit = MICROS_PER_UNIT[unit]
+    return bounds.select(group, ratio_half_up(total, F.lit(2 * per_unit), 2).alias(name)).orderBy(
+        F.desc(name), F.asc_nulls_last(group)
+    )
+
+
 def median_response_days(df: DataFrame, group="agency") -> DataFrame:
     return median_duration(df, group, "days").orderBy(
         F.desc("median_response_days"), F.asc_nulls_last(group)

@@ -45,6 +45,15 @@ def median_bounds(df: DataFrame, keys, value: str, bucket_bits: int = DEFAULT_BU
     keys = list(keys)
     base = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("bigint").alias("_v"))
     counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return median_bounds_of_counts(counts, keys, "_v", "_c", bucket_bits)
+
+
+def median_bounds_of_counts(counts: DataFrame, keys, value: str, count: str,
+                            bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """As :func:`median_bounds`, from a table of (group keys, value, row count)
+    holding each (group, value) at most once and no NULL value."""
+    keys = list(keys)
+    counts = counts.select(*keys, F.col(value).cast("bigint").alias("_v"), F.col(count).cast("bigint").alias("_c"))
     counts = counts.withColumn("_b", F.shiftright("_v", bucket_bits))
 
     buckets = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))

@@ -96,7 +96,7 @@ def test_wall_clock_durations_ignore_session_zone(spark):
 
 
 def test_report_set_equals_separate_reports(spark, scratch):
-    from civicdesk.plans.report_set import report_set
+    from civicdesk.plans.report_set import read_cells, report_set
 
     spec = [("A", "x", 0), ("A", "x", 40), ("B", "y", 1), ("B", None, 2), ("Unspecified", "x", 3), (None, "", 70)]
     df = requests_df(spark, [request(i, created=T0 + d * D, closed=T0 + (d + 1) * D, borough=b, ctype=c)
@@ -108,10 +108,12 @@ def test_report_set_equals_separate_reports(spark, scratch):
         "top_categories": reports.top_categories(df),
         "category_share": reports.category_share(df, value="x"),
         "overrepresentation": reports.overrepresentation(df, min_count=0),
+        "median_response_days": durations.median_response_days(df),
+        "monthly_type_counts": reports.monthly_type_counts(df),
     }
-    derived["category_share"] = reports.category_share(
-        spark.read.parquet(scratch + "/set/monthly_type_counts"), value="x", weight="request_count")
-    derived["overrepresentation"] = reports.overrepresentation(
-        spark.read.parquet(scratch + "/set/monthly_type_counts"), min_count=0, weight="request_count")
+    cells = read_cells(spark, scratch + "/set")
+    derived["category_share"] = reports.category_share(cells, value="x", weight="request_count")
+    derived["overrepresentation"] = reports.overrepresentation(cells, min_count=0, weight="request_count")
+    derived["monthly_type_counts"] = cells
     for name, want in separate.items():
         assert sorted(rows(derived[name]), key=repr) == sorted(rows(want), key=repr), name
