@@ -59,17 +59,18 @@ class RequestTable:
     def _generation_path(self, n: int) -> str:
         return posixpath.join(self.path, f"{GENERATION_PREFIX}{n:06d}")
 
-    def segments(self) -> list[str]:
+    def segments(self, generation: int | None = None) -> list[str]:
         """Paths of the committed segments of the live generation, one per name, in name order."""
-        n = self.generation()
+        n = self.generation() if generation is None else generation
         if n is None:
             return []
         committed = _committed(self.spark, self._generation_path(n))
         return [committed[name] for name in sorted(committed)]
 
     def read(self) -> DataFrame:
-        seeds = self.seeds if self.generation() in (None, 0) else ()
-        paths = [*seeds, *self.segments()]
+        n = self.generation()
+        seeds = self.seeds if n in (None, 0) else ()
+        paths = [*seeds, *(self.segments(n) if n is not None else [])]
         if not paths:
             return self.spark.createDataFrame([], REQUEST_READ_SCHEMA)
         return self.spark.read.schema(REQUEST_READ_SCHEMA).parquet(*paths)
