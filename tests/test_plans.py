@@ -38,3 +38,24 @@ def test_column_pruning_on_reports(spark):
     text = plan(jobs.category_share(spark, data_dir("sf0.01")))
     schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "descriptor" not in schema and "latitude" not in schema
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_lift_and_medians_scan_the_table_once(spark):
+    tables = data_dir("sf0.1")
+    for job in (jobs.overrepresentation, jobs.overrepresentation_by_month, jobs.median_response_days,
+                jobs.monthly_median_response):
+        plan = _final_plan(job(spark, tables))
+        assert plan.count("FileScan parquet") == 1, job.__name__
+        assert "ReusedExchange" in plan, job.__name__
+
+
+def test_duplicate_checks_never_shuffle_the_stored_table(spark):
+    plan = _final_plan(jobs.key_conflicts(spark, data_dir("sf0.01")))
+    stored_scans = [line for line in plan.splitlines() if "service_requests.parquet" in line and "FileScan" in line]
+    assert len(stored_scans) == 1
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan
