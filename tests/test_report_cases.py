@@ -1,4 +1,4 @@
-"""Report rules on hand-built tables with hand-computed answers."""
+"""Report rules on hand-built tables with hand-computed answers. All rows are made up."""
 
 import datetime as dt
 
