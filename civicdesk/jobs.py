@@ -272,13 +272,16 @@ def suspicious_rows(spark, tables_dir):
     return profiling.suspicious_records(_files(spark, tables_dir), _lines(spark, tables_dir))
 
 
-def row_slice(spark, tables_dir, start_row: int = 5, nrows: int = 10):
-    """A range of raw records of the earliest downloaded extract file."""
-    files = _files(spark, tables_dir)
-    first = files.orderBy("downloaded_at", "file_name").limit(1).select("file_name")
-    lines = _lines(spark, tables_dir).join(F.broadcast(first), "file_name", "left_semi")
+def row_slice(spark, tables_dir, start_row: int = 5, nrows: int = 10, file_name: str | None = None):
+    """A range of raw records of one extract file (by default the earliest downloaded one)."""
+    lines = _lines(spark, tables_dir)
+    if file_name is not None:
+        return extracts.row_slice(lines, file_name, start_row, nrows)
+    first = _files(spark, tables_dir).orderBy("downloaded_at", "file_name").limit(1).select("file_name")
+    # One row: a bounded broadcast side.
+    picked = lines.join(F.broadcast(first), "file_name", "left_semi")
     start = max(int(start_row), 1)
-    return lines.where(F.col("line_no").between(start, start + int(nrows) - 1)).select("line_id", "line_no", "fields")
+    return picked.where(F.col("line_no").between(start, start + int(nrows) - 1)).select("line_id", "line_no", "fields")
 
 
 def profile_columns(spark, tables_dir):
