@@ -21,7 +21,7 @@ from civicdesk.plans.cleaning import ACCEPTED, classify_api, classify_csv
 from civicdesk.plans.cleaning import reject_report as reject_report_plan
 from civicdesk.plans.table import RequestTable, bulk_append as bulk_append_table, read_window_by_month, write_by_month
 from civicdesk.plans.workspace import new_work_dir
-from civicdesk.schema import REQUEST_COLUMNS, TEXT_COLUMNS
+from civicdesk.schema import DEFAULT_CATEGORY, REQUEST_COLUMNS, TEXT_COLUMNS
 from civicdesk.sources import api_pages as pages_src
 from civicdesk.sources import extracts
 from civicdesk.sources.csv_files import read_requests_csv, write_csv
@@ -62,12 +62,12 @@ def monthly_volume(spark, tables_dir):
     return reports.monthly_volume(_requests(spark, tables_dir))
 
 
-def top_categories(spark, tables_dir):
-    return reports.top_categories(_requests(spark, tables_dir))
+def top_categories(spark, tables_dir, k: int = 10):
+    return reports.top_categories(_requests(spark, tables_dir), k=k)
 
 
-def category_share(spark, tables_dir):
-    return reports.category_share(_requests(spark, tables_dir))
+def category_share(spark, tables_dir, value: str = DEFAULT_CATEGORY):
+    return reports.category_share(_requests(spark, tables_dir), value=value)
 
 
 def median_response_days(spark, tables_dir):
@@ -78,12 +78,13 @@ def median_response_hours(spark, tables_dir):
     return durations.median_response_hours(_requests(spark, tables_dir))
 
 
-def overrepresentation(spark, tables_dir):
-    return reports.overrepresentation(_requests(spark, tables_dir))
+def overrepresentation(spark, tables_dir, min_count: int = 500, limit: int | None = 25):
+    return reports.overrepresentation(_requests(spark, tables_dir), min_count=min_count, limit=limit)
 
 
-def volume_selected(spark, tables_dir):
-    return reports.volume_selected(reports.monthly_volume(_requests(spark, tables_dir)))
+def volume_selected(spark, tables_dir, groups=None):
+    """Monthly volume of the chosen boroughs; by default all but 'Unspecified'."""
+    return reports.volume_selected(reports.monthly_volume(_requests(spark, tables_dir)), groups)
 
 
 def top_categories_drilldown(spark, tables_dir, value: str = "BRONX"):
@@ -107,12 +108,12 @@ def monthly_type_counts(spark, tables_dir):
     return reports.monthly_type_counts(_requests(spark, tables_dir))
 
 
-def overrepresentation_by_month(spark, tables_dir):
-    return reports.overrepresentation_by_month(_requests(spark, tables_dir))
+def overrepresentation_by_month(spark, tables_dir, min_count: int = 500):
+    return reports.overrepresentation_by_month(_requests(spark, tables_dir), min_count=min_count)
 
 
-def category_share_by_month(spark, tables_dir):
-    return reports.category_share_by_month(_requests(spark, tables_dir))
+def category_share_by_month(spark, tables_dir, value: str = DEFAULT_CATEGORY):
+    return reports.category_share_by_month(_requests(spark, tables_dir), value=value)
 
 
 def median_response_by_borough(spark, tables_dir):
@@ -123,8 +124,8 @@ def monthly_median_response(spark, tables_dir):
     return durations.monthly_median_response(_requests(spark, tables_dir))
 
 
-def top_categories_by_month(spark, tables_dir):
-    return reports.top_categories_by_month(_requests(spark, tables_dir))
+def top_categories_by_month(spark, tables_dir, k: int = 10):
+    return reports.top_categories_by_month(_requests(spark, tables_dir), k=k)
 
 
 def duration_exclusions(spark, tables_dir):
