@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-_NUMBER_SHAPE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-_INFINITY_SHAPE = r"(?i)^\s*[+-]?inf(inity)?\s*$"
-_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+_NUMBER_SHAPE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_NUMBER_PARTS = r"^\s*([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*\z"
+_INFINITY_SHAPE = r"(?i)^\s*[+-]?inf(inity)?\s*\z"
+_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
 
 KEY_OK = "ok"
 MISSING_KEY = "missing_key"
@@ -30,13 +31,21 @@ def _col(c) -> Column:
 def parse_key(c) -> Column:
     """Exact BIGINT of a whole-number text, else NULL.
 
-    The text goes through DECIMAL(38,18), which holds every 64-bit integer
-    exactly and accepts exponent form; a fractional value or one outside the
-    signed 64-bit range gives NULL.
+    Decided from the digits and the exponent, before any cast could round:
+    the value is its digits, without leading and trailing zeros, times a
+    power of ten. It is whole when that power is not negative, and fits when
+    it has at most 19 places; the last check is the cast to BIGINT itself.
     """
     v = _col(c)
-    dec = F.when(v.rlike(_NUMBER_SHAPE), v).try_cast("decimal(38,18)")
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    number = F.when(v.rlike(_NUMBER_SHAPE), v)
+    part = lambda i: F.regexp_extract(number, _NUMBER_PARTS, i)
+    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
+    kept = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int"))
+    power = exponent - F.length(part(3)) + F.length(digits) - F.length(kept)
+    whole = F.when((power >= 0) & (F.length(kept) + power <= 19),
+                   F.concat(F.regexp_replace(part(1), r"\+", ""), kept, F.repeat(F.lit("0"), power.cast("int"))))
+    return F.when(kept == "", F.when(number.isNotNull(), F.lit(0).cast("bigint"))).otherwise(whole.try_cast("bigint"))
 
 
 def key_status(c) -> Column:

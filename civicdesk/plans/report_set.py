@@ -45,11 +45,20 @@ def shared_counts(df: DataFrame) -> DataFrame:
 
 
 SHARED_COUNTS = "shared_counts"
+# Stated, not inferred: an empty request table writes no Parquet file to infer from.
+SHARED_COUNTS_SCHEMA = (
+    "month date, borough string, complaint_type string, agency string, _micros bigint, _n bigint, "
+    "first_created timestamp_ntz, last_created timestamp_ntz, _set int"
+)
+
+
+def _read_shared(spark: SparkSession, work_dir: str) -> DataFrame:
+    return spark.read.schema(SHARED_COUNTS_SCHEMA).parquet(posixpath.join(work_dir, SHARED_COUNTS))
 
 
 def read_cells(spark: SparkSession, work_dir: str) -> DataFrame:
     """The written category cells: the columns of :func:`reports.monthly_type_counts`."""
-    shared = spark.read.parquet(posixpath.join(work_dir, SHARED_COUNTS))
+    shared = _read_shared(spark, work_dir)
     return shared.where(F.col("_set") == 0).select(
         "month", "borough", "complaint_type", F.col("_n").alias("request_count"), "first_created", "last_created"
     )
@@ -57,7 +66,7 @@ def read_cells(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def read_duration_counts(spark: SparkSession, work_dir: str) -> DataFrame:
     """The written counts per (agency, valid duration in µs): columns agency, _micros, _n."""
-    shared = spark.read.parquet(posixpath.join(work_dir, SHARED_COUNTS))
+    shared = _read_shared(spark, work_dir)
     return shared.where((F.col("_set") == 1) & F.col("_micros").isNotNull()).select("agency", "_micros", "_n")
 
 
@@ -104,46 +113,3 @@ def report_set_long(spark: SparkSession, df: DataFrame, work_dir: str) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def _dashboard_report_set_sql() -> str:
-    from civicdesk.operators.durations import MEDIAN_RESPONSE_DAYS_SQL
-    from civicdesk.operators.reports import (
-        CATEGORY_SHARE_SQL,
-        MONTHLY_VOLUME_SQL,
-        OVERREPRESENTATION_SQL,
-        SUMMARY_SQL,
-        TOP_CATEGORIES_SQL,
-    )
-
-    def part(report, source, keys, metrics):
-        cols = {k: "NULL" for k in ("month", "borough", "complaint_type", "agency")}
-        cols.update({k: k for k in keys})
-        out = []
-        for metric, value in metrics:
-            out.append(
-                f"SELECT '{report}' AS report, CAST({cols['month']} AS DATE) AS month, "
-                f"CAST({cols['borough']} AS VARCHAR) AS borough, CAST({cols['complaint_type']} AS VARCHAR) AS complaint_type, "
-                f"CAST({cols['agency']} AS VARCHAR) AS agency, '{metric}' AS metric, CAST({value} AS DOUBLE) AS value "
-                f"FROM ({source})"
-            )
-        return out
-
-    parts = []
-    parts += part("summary", SUMMARY_SQL, [], [("total_requests", "total_requests"), ("borough_count", "borough_count"),
-                                              ("min_date", "epoch_us(min_date)"), ("max_date", "epoch_us(max_date)")])
-    parts += part("monthly_volume", MONTHLY_VOLUME_SQL, ["month", "borough"], [("complaint_count", "complaint_count")])
-    parts += part("top_categories", TOP_CATEGORIES_SQL, ["borough", "complaint_type"],
-                  [("complaint_count", "complaint_count")])
-    parts += part("category_share", CATEGORY_SHARE_SQL, ["borough"],
-                  [("heat_cnt", "heat_cnt"), ("total", "total"), ("pct_heat", "pct_heat")])
-    parts += part("median_response_days", MEDIAN_RESPONSE_DAYS_SQL, ["agency"],
-                  [("median_response_days", "median_response_days")])
-    parts += part("overrepresentation", OVERREPRESENTATION_SQL, ["borough", "complaint_type"],
-                  [("borough_pct", "borough_pct"), ("city_pct", "city_pct"),
-                   ("overrepresentation_ratio", "overrepresentation_ratio")])
-    return "\nUNION ALL\n".join(parts)
-
-
-# DuckDB reference: the six reports' own SQL, stacked in the same long form.
-DASHBOARD_REPORT_SET_SQL = _dashboard_report_set_sql()

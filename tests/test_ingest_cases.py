@@ -221,3 +221,16 @@ def test_profile_report_lists_missing_names_and_the_first_suspicious_records(spa
     assert sample == list(range(1, 40, 2))
     columns = {r.column_name: r for r in report["columns"].where(F.col("file_name") == "f.csv").collect()}
     assert columns["incident_zip"].row_count == 49 and columns["incident_zip"].header_ok
+
+
+def test_keys_and_times_are_never_rounded_or_trimmed(spark):
+    from civicdesk.functions.parsing import parse_key, parse_timestamp
+
+    keys = {"12": 12, "12.0": 12, "1.2e1": 12, "-0": 0, "0e5": 0, "00012": 12, "+7": 7, "9223372036854775807": 2**63 - 1,
+            "9223372036854775808": None, "-9223372036854775808": -(2**63), "1e-30": None, "12.0000000000000000001": None,
+            "1e19": None, "120e-1": 12, ".5e1": 5, "1e99999999999": None, "0.0": 0, "x": None, "": None, None: None,
+            "9007199264818929.000000000000000000000": 9007199264818929}
+    df = spark.createDataFrame([(k,) for k in keys], "t string")
+    assert {r.t: r.k for r in df.select("t", parse_key("t").alias("k")).collect()} == keys
+    times = spark.createDataFrame([("2024-01-01\n",), ("2024-01-01",)], "t string")
+    assert [r[0] is None for r in times.select(parse_timestamp("t")).collect()] == [True, False]

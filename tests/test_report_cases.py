@@ -117,3 +117,22 @@ def test_report_set_equals_separate_reports(spark, scratch):
     derived["monthly_type_counts"] = cells
     for name, want in separate.items():
         assert sorted(rows(derived[name]), key=repr) == sorted(rows(want), key=repr), name
+
+
+def test_monthly_lift_and_share_hand_computed(spark):
+    feb = T0 + 31 * D
+    spec = [("A", "x", T0)] * 3 + [("A", "y", T0)] + [("B", "x", T0)] + [("B", "y", T0)] * 3 + [("A", "x", feb), ("A", "y", feb)]
+    df = requests_df(spark, [request(i, borough=b, ctype=c, created=t) for i, (b, c, t) in enumerate(spec)])
+    jan = dt.date(2024, 1, 1)
+    got = {tuple(r) for r in reports.overrepresentation_by_month(df, min_count=1).collect()}
+    assert got == {(jan, "A", "x", 75.0, 50.0, 1.5), (jan, "B", "y", 75.0, 50.0, 1.5)}
+    share = {tuple(r) for r in reports.category_share_by_month(df, value="x").collect()}
+    assert share == {(jan, "A", 3, 4, 75.0), (jan, "B", 1, 4, 25.0), (dt.date(2024, 2, 1), "A", 1, 2, 50.0)}
+
+
+def test_report_set_of_an_empty_table(spark, scratch):
+    from civicdesk.plans.report_set import report_set
+
+    derived = report_set(spark, requests_df(spark, []), scratch + "/empty")
+    assert rows(derived["summary"]) == [(0, 0, None, None)]
+    assert all(derived[k].count() == 0 for k in derived if k != "summary")
