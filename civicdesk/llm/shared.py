@@ -47,6 +47,21 @@ def join_small(df: DataFrame, small: DataFrame, keys: list[str], how: str = "lef
     return df.join(right, on, how).drop(*[f"_join_{k}" for k in keys])
 
 
+#: Up to this many ids are broadcast in :func:`with_ids`, some 100 MB in a hash table.
+BROADCAST_IDS = 3_000_000
+
+
+def with_ids(df: DataFrame, key: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``key`` is (``left_anti``: isn't) in the staged one-column table ``ids``.
+
+    Few enough ids are broadcast, so that wide rows need not be shuffled.
+    """
+    right = ids.toDF("_wanted_id")
+    if ids.count() <= BROADCAST_IDS:
+        right = F.broadcast(right)
+    return df.join(right, df[key] == right["_wanted_id"], how)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
