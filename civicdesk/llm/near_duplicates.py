@@ -16,8 +16,10 @@ How it finds them:
 4. Survivors are confirmed on their full sets, the likeliest partner of each node
    first; then only pairs that would join two components.
 5. Buckets that still hold several components have the nodes outside their main
-   component paired with all others, so no link is lost, while a bucket of
-   thousands of copies never gives all its pairs.
+   component compared with all others, so no link is lost. In a small bucket they are
+   paired. In a large one they become a query set, an inverted index in blocks of
+   bounded size, that every document of such buckets is held against exactly,
+   so a bucket of thousands of copies never gives its pairs as rows.
 
 NULL or empty texts have no set and are linked with nothing. Rows with one id
 are one document. Rows without an id stay apart.
@@ -34,12 +36,16 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from civicdesk.llm.components import connected_components
-from civicdesk.llm.shared import Stage, hash_words, with_ids, words_of
+from civicdesk.llm.shared import BROADCAST_IDS, Stage, hash_words, with_ids, words_of
 
 SHINGLE = 5
 BANDS, ROWS = 50, 6
 HASHES = BANDS * ROWS
 BATCH = 50
+#: Buckets up to this size may give pairs; larger ones are searched with an index.
+SMALL_BUCKET = 64
+#: Bytes of shingle sets in one block of the index.
+BLOCK_BYTES = 32_000_000
 
 _random = np.random.default_rng(20_240_117)
 _SCALE = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -141,6 +147,43 @@ def _confirm(similarity: float):
     return confirm
 
 
+class _Index:
+    """Which of some sets share shingles with another set, and how many."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self.owner, self.sizes = owner[order], np.array([len(s) for s in sets])
+        self.shingles, self.start = np.unique(shingles[order], return_index=True)
+        self.end = np.append(self.start[1:], len(order))
+
+    def similar(self, other: np.ndarray, similarity: float) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.shingles, other), len(self.shingles) - 1)
+        at = at[self.shingles[at] == other]
+        length = self.end[at] - self.start[at]
+        places = np.arange(length.sum()) + np.repeat(self.start[at] - (np.cumsum(length) - length), length)
+        common = np.bincount(self.owner[places], minlength=len(self.sizes))
+        return np.flatnonzero((common > 0) & (common >= similarity * (self.sizes + len(other) - common) - 1e-9))
+
+
+def _hold_against(queries: list[tuple[int, int, bytes]], similarity: float):
+    """Links from each row to the queries, one for each component that isn't the row's own."""
+
+    def search(frames):
+        index = _Index([np.frombuffer(s, np.uint64) for _, _, s in queries])
+        components = np.array([c for _, c, _ in queries])
+        for frame in frames:
+            links = []
+            for node, own, text in zip(frame["node"], frame["component"], frame["text"]):
+                found = index.similar(shingle_set(text), similarity)
+                _, first = np.unique(components[found], return_index=True)
+                links += [(queries[i][0], node) for i in found[first] if components[i] != own]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    return search
+
+
 class _Search:
     def __init__(self, docs: DataFrame, similarity: float, miss: float):
         self.docs, self.similarity, self.miss = docs, similarity, miss
@@ -166,6 +209,23 @@ class _Search:
         found = self.both_sides(pairs, sets, "shingles")
         return self.keep(found.mapInPandas(_confirm(self.similarity), "a bigint, b bigint"), "links")
 
+    def held_against_queries(self, split: DataFrame) -> DataFrame:
+        """Links between components in the large buckets of ``split``, found without pairing rows."""
+        members = self.keep(split.select("node", "component").distinct(), "members")
+        outside = self.keep(split.where("component <> main").select("node", "component").distinct(), "queries")
+        texts = lambda nodes: self.docs.select("doc_id", "text").join(
+            F.broadcast(nodes) if nodes.count() <= BROADCAST_IDS else nodes, F.col("doc_id") == F.col("node")).drop("doc_id")
+        make = lambda frames: (f.assign(text=[shingle_set(t).tobytes() for t in f["text"]]) for f in frames)
+        sets = self.keep(texts(outside).mapInPandas(make, "node bigint, component bigint, text binary"), "query_sets")
+        blocks = -(-(sets.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_BYTES)
+        links = self.docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+        for block in range(blocks):
+            queries = [tuple(r) for r in sets.where(F.pmod(F.hash("node"), F.lit(blocks)) == block).collect()]
+            if queries:
+                found = texts(members).mapInPandas(_hold_against(queries, self.similarity), "a bigint, b bigint")
+                links = links.unionByName(self.keep(found, "held_links"))
+        return links
+
     def across(self, pairs: DataFrame, components: DataFrame | None) -> DataFrame:
         """Pairs whose ends lie in different components, with both components."""
         if components is None:
@@ -209,11 +269,14 @@ def near_duplicate_groups(docs: DataFrame, *, similarity: float = 0.75, miss: fl
         "bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     sizes = split.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
     mixed = sizes.groupBy("bucket").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    split = search.keep(split.join(mixed.select("bucket", "main"), "bucket"), "mixed_buckets")
-    outside = split.where("component <> main").select(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.sum("size").alias("size"),
+        F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
+    split = search.keep(split.join(mixed, "bucket"), "mixed_buckets")
+    links = links.unionByName(search.held_against_queries(split.where(F.col("size") > SMALL_BUCKET)))
+    small = split.where(F.col("size") <= SMALL_BUCKET)
+    outside = small.where("component <> main").select(
         "bucket", F.col("node").alias("x"), F.col("component").alias("cx"), F.col("n_shingles").alias("nx"))
-    pairs = outside.join(split, "bucket").where(
+    pairs = outside.join(small, "bucket").where(
         (F.col("cx") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("node")))
         & (F.least("nx", "n_shingles") >= similarity * F.greatest("nx", "n_shingles")))
     pairs = pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()

@@ -78,7 +78,7 @@ def let(value: Column, use) -> Column:
 class WordHashes(dict):
     """64-bit hashes of words, remembered for the words seen last."""
 
-    LIMIT = 1_000_000
+    LIMIT = 300_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:

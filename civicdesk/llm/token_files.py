@@ -56,7 +56,7 @@ class Encoder:
     with other white space next to a space is encoded in one go.
     """
 
-    MOST_PIECES = 400_000
+    MOST_PIECES = 250_000
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from civicdesk.llm import near_duplicates
 from civicdesk.llm.near_duplicates import drop_near_duplicates, least_matches, near_duplicate_groups
 
 
@@ -48,7 +51,10 @@ def collection(seed=11):
     return list(zip(ids, rows))
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("small_bucket", [64, 2])
+def test_groups_match_brute_force(spark, monkeypatch, small_bucket):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small_bucket)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
     rows = collection()
     df = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(df).collect()}
