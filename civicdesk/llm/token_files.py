@@ -25,6 +25,7 @@ import os
 import posixpath
 import uuid
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -89,6 +90,12 @@ class Encoder:
             return self.encode_whole(text)
 
 
+@lru_cache(1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """The worker's own encoder, kept with its pieces from task to task."""
+    return Encoder(tokenizer_json)
+
+
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A dictionary for frames like ``samples``; too few of them serve as they are."""
     try:
@@ -122,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, *, tokenizer: str | None = Non
 
     def write(frames):
         store, folder = _open_folder(path)
-        encoder = Encoder(rules)
+        encoder = shared_encoder(rules)
         end = np.array([end_id], encoder.dtype).tobytes()
         pack = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         number = TaskContext.get().partitionId()
