@@ -226,15 +226,20 @@ def late_arrivals(spark, tables_dir):
     return pages_src.late_arrivals(_pages(spark, tables_dir))
 
 
-def extract_api_to_csv(spark, tables_dir):
-    path = posixpath.join(new_work_dir(spark, "api-extract"), "extract_csv")
-    return extract.extract_api_to_csv(spark, _pages(spark, tables_dir), path)
+def extract_api_to_csv(spark, tables_dir, path: str | None = None, mode: str = "errorifexists"):
+    """``path`` is the folder to write, by default a new one; ``mode="overwrite"`` replaces it on each run."""
+    path = path or posixpath.join(new_work_dir(spark, "api-extract"), "extract_csv")
+    return extract.extract_api_to_csv(spark, _pages(spark, tables_dir), path, mode=mode)
 
 
 # --- CSV extracts --------------------------------------------------------------
 
-def bind_extract_fields(spark, tables_dir):
-    return extracts.bind_extract_fields(_files(spark, tables_dir), _lines(spark, tables_dir))
+def bind_extract_fields(spark, tables_dir, report_path: str | None = None):
+    """Also writes the files whose header lacks a name, with the names, to ``report_path`` (default: a new folder)."""
+    files = _files(spark, tables_dir)
+    report_path = report_path or posixpath.join(new_work_dir(spark, "bind-extract"), "missing_headers")
+    extracts.missing_header_columns(files).write.parquet(report_path)
+    return extracts.bind_extract_fields(files, _lines(spark, tables_dir))
 
 
 def coerce_timestamps(spark, tables_dir):

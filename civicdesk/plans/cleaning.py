@@ -78,6 +78,18 @@ def classify_api(pages: DataFrame) -> DataFrame:
     )
 
 
+def classify_source(records: DataFrame) -> DataFrame:
+    """Rows of the paged request source, typed as API records, with outcome and arrival.
+
+    Arrival order: window, then offset, then position in the page.
+    """
+    return records.select(
+        "slice_start", "page_offset", "position", outcome().alias("outcome"),
+        F.struct("slice_start", "page_offset", "position").alias("arrival"),
+        *typed_record_columns(empty_as_null=False),
+    )
+
+
 # DuckDB references for typing, written independently of the Spark code.
 _NUM = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
 _INF = r"(?i)\s*[+-]?inf(inity)?\s*"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk.schema import REQUEST_COLUMNS
@@ -21,3 +23,18 @@ def extract_api_to_csv(spark: SparkSession, pages: DataFrame, path: str, mode: s
     ordered = recs.orderBy("fetched_at", "page_id", "position").select(*REQUEST_COLUMNS)
     write_csv(ordered, path, mode)
     return read_csv_text(spark, path).select(*REQUEST_COLUMNS)
+
+
+def extract_source_to_csv(spark: SparkSession, records: DataFrame, path: str, work_dir: str,
+                          mode: str = "errorifexists") -> DataFrame:
+    """Write what the paged request source returns as CSV text to the folder ``path``.
+
+    ``mode`` is Spark's save mode: pass "overwrite" to replace an earlier extract.
+    Rows are in order of window, offset and position. They are staged below
+    ``work_dir`` before they are sorted, so each page is requested once.
+    """
+    staged = posixpath.join(work_dir, "requested")
+    records.write.parquet(staged)
+    ordered = spark.read.schema(records.schema).parquet(staged).orderBy("slice_start", "page_offset", "position")
+    write_csv(ordered.select(*REQUEST_COLUMNS), path, mode)
+    return read_csv_text(spark, path).select(*REQUEST_COLUMNS)

@@ -154,14 +154,15 @@ def bulk_append(spark: SparkSession, path: str, batch: DataFrame, reset: bool =
 def write_by_month(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Lay the table out in one folder per creation month, for selective reads.
 
-    Rows are range-partitioned by (month, created_date), so a large month
-    spreads over several tasks instead of one, and each file is sorted by
-    creation time, which keeps row-group statistics tight for date filters.
-    NULL creation dates get a partition of their own.
+    Rows are range-partitioned by (month, created_date, unique_key), so a large
+    month, or many rows without a creation date, spread over several tasks
+    instead of one, and each file is sorted by creation time, which keeps
+    row-group statistics tight for date filters. NULL creation dates get a
+    folder of their own.
     """
     (
         df.withColumn(MONTH_COLUMN, month_of("created_date"))
-        .repartitionByRange(MONTH_COLUMN, "created_date")
+        .repartitionByRange(MONTH_COLUMN, "created_date", "unique_key")
         .sortWithinPartitions(MONTH_COLUMN, "created_date")
         .write.mode(mode)
         .partitionBy(MONTH_COLUMN)

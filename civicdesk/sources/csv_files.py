@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from civicdesk.schema import REQUEST_COLUMNS, REQUEST_READ_SCHEMA, project_strict
 
@@ -57,19 +57,33 @@ def read_requests_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REQUEST_READ_SCHEMA])
 
 
-def read_extract_folder(spark: SparkSession, path: str, work_dir: str, max_fields: int = 256) -> tuple[DataFrame, DataFrame]:
+_FIELD = r',(?:"[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of one CSV record's text, quotes undoubled; a closing line break is no part of it."""
+    text = F.concat(F.lit(","), F.regexp_replace(record, r"\r?\n?\z", ""))
+
+    def value(field: Column) -> Column:
+        bare = F.substring(field, F.lit(2), F.length(field) - 1)
+        quoted = F.substring(bare, F.lit(2), F.length(bare) - 2)
+        return F.when(bare.rlike(r'(?s)^".*"\z'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(bare)
+
+    return F.transform(F.regexp_extract_all(text, F.lit(_FIELD), F.lit(0)), value)
+
+
+def read_extract_folder(spark: SparkSession, path: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """A folder of raw CSV extract files as the (files, lines) pair the CSV load takes.
 
     Each file has its own header line, so files with different column orders
-    or extra columns bind correctly later. Records are parsed once with up to
-    ``max_fields`` text fields (quotes doubled, embedded newlines kept, an
-    empty field is ''), staged as Parquet under ``work_dir``, and numbered in
+    or extra columns bind correctly later. Spark's CSV reader finds the records
+    (quoted line breaks included) and hands over their text; the fields, however
+    many, are split from it with quotes undoubled, and an empty field is ''.
+    Records are staged as Parquet under ``work_dir``, and numbered in
     file order: a file is read by one task from start to end, so the
     position of a record is its row id minus the id of its file's header
     line. That needs one small aggregation per file, never a window over a
-    file's records. Spark's CSV reader gives no field count, so a record's
-    count is the position of its last non-empty field: trailing empty fields
-    are not counted.
+    file's records.
 
     files: file_name (the file's full path, unique even where sub-folders
     reuse a name), window_start and window_end (NULL: unknown for raw
@@ -77,17 +91,16 @@ def read_extract_folder(spark: SparkSession, path: str, work_dir: str, max_field
     lines: line_id (increasing with position), file_name, line_no (1-based,
     header not counted), fields (the record's fields in file order).
     """
-    cols = [f"_c{i}" for i in range(max_fields)]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+    schema = T.StructType([T.StructField("first", T.StringType()), T.StructField("record", T.StringType())])
     raw = (
         spark.read.schema(schema)
         .options(header="false", multiLine="true", recursiveFileLookup="true", quote='"', escape='"', emptyValue="",
                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", mode="PERMISSIVE",
-                 encoding="UTF-8")
+                 encoding="UTF-8", maxColumns="1000000", columnNameOfCorruptRecord="record")
         .csv(path)
     )
-    n = F.coalesce(F.greatest(*[F.when(F.col(c).isNotNull(), F.lit(i + 1)) for i, c in enumerate(cols)]), F.lit(0))
-    values = F.transform(F.slice(F.array(*[F.col(c) for c in cols]), 1, n), lambda v: F.coalesce(v, F.lit("")))
+    # A record of any other length than one field counts as corrupt, which gives its whole text.
+    values = F.when(F.col("record").isNull(), F.array(F.coalesce("first", F.lit("")))).otherwise(split_fields(F.col("record")))
     staged_path = posixpath.join(work_dir, "raw_records")
     raw.select(
         F.col("_metadata.file_path").alias("file_name"),

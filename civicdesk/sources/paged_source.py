@@ -85,6 +85,8 @@ class PagedRequestReader(DataSourceReader):
 
     def partitions(self):
         o = self.options
+        if o.get("slices"):
+            return [SlicePartition(a, b) for a, b in json.loads(o["slices"])]
         return [SlicePartition(a, b) for a, b in date_slices(o["start"], o["end"], int(o.get("slice_days", "7")))]
 
     def fetch_function(self):
@@ -110,7 +112,8 @@ class PagedRequestReader(DataSourceReader):
 
 class PagedRequestSource(DataSource):
     """Options: url or fetch, start, end, slice_days (7), page_limit (50000),
-    pause_seconds (0), timeout (60), columns."""
+    pause_seconds (0), timeout (60), columns; or slices, a JSON list of
+    [start, end] dates, in place of start, end and slice_days."""
 
     @classmethod
     def name(cls) -> str:

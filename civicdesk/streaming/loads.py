@@ -56,6 +56,14 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType, files_per
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _has_success(spark: SparkSession, counts: str) -> bool:
+    """Whether an attempt of a batch has finished writing its load counts."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(posixpath.join(counts, "attempt=*", "_SUCCESS"))
+    matches = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found)
+    return matches is not None and len(matches) > 0
+
+
 def _batch_segment(source: str, batch_id: int) -> str:
     return f"{source}-batch-{batch_id:010d}"
 
@@ -72,11 +80,12 @@ class _BatchLoad:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         segment = _batch_segment(self.source, batch_id)
-        if self.table.committed_segment(segment) is not None:
+        counts = posixpath.join(self.work_dir, "metrics", f"batch_id={batch_id}")
+        if self.table.committed_segment(segment) is not None and _has_success(spark, counts):
             return
         run = "a" + uuid.uuid4().hex[:12]
         attempt = posixpath.join(self.work_dir, "batches", f"{segment}-{run}")
-        metrics = posixpath.join(self.work_dir, "metrics", f"batch_id={batch_id}", f"attempt={run}")
+        metrics = posixpath.join(counts, f"attempt={run}")
         if self.source == "api":
             loads.load_api_pages(spark, self.table, batch, attempt, segment=segment, metrics_path=metrics)
         else:

@@ -234,3 +234,52 @@ def test_keys_and_times_are_never_rounded_or_trimmed(spark):
     assert {r.t: r.k for r in df.select("t", parse_key("t").alias("k")).collect()} == keys
     times = spark.createDataFrame([("2024-01-01\n",), ("2024-01-01",)], "t string")
     assert [r[0] is None for r in times.select(parse_timestamp("t")).collect()] == [True, False]
+
+
+def test_raw_extract_files_keep_every_field(spark, scratch):
+    import os
+
+    from civicdesk.sources.csv_files import read_extract_folder
+
+    # Made-up records: quoted commas, quotes and line breaks, trailing empty fields, 300 columns.
+    wide = [f"c{i}" for i in range(300)]
+    records = [wide, [str(i) for i in range(300)], [*map(str, range(299)), "", ""], ['a "b"', "x,y", "line\nbreak", ""], ["only"], ["", "2"]]
+    quoted = lambda v: '"' + v.replace('"', '""') + '"' if any(ch in v for ch in ',"\n') else v
+    os.mkdir(scratch + "/raw")
+    with open(scratch + "/raw/f.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(",".join(map(quoted, r)) for r in records) + "\n")
+    files, lines = read_extract_folder(spark, scratch + "/raw", scratch + "/work")
+    assert files.first().header == wide
+    assert [r.fields for r in lines.orderBy("line_no").collect()] == records[1:]
+
+
+def test_load_and_extract_from_the_paged_source_fetch_each_page_once(spark, scratch):
+    import json
+
+    from civicdesk.plans import extract, loads
+    from civicdesk.plans.table import RequestTable
+    from civicdesk.sources.paged_source import source_with_fetch
+
+    log = scratch + "/log"
+
+    def fetch(start, end, offset, limit, options):
+        with open(log, "a") as f:
+            f.write(f"{start} {offset}\n")
+        # Made-up service: 3 records in the first window, one of them without a key, and 1 in the second.
+        served = {"2024-01-01": ["1", "", "2"], "2024-01-08": ["1"]}[start]
+        return [{"unique_key": k, "agency": start} for k in served[offset:offset + limit]]
+
+    spark.dataSource.register(source_with_fetch(fetch))
+    slices = json.dumps([["2024-01-01", "2024-01-07"], ["2024-01-08", "2024-01-10"]])
+    records = spark.read.format("paged_requests").option("slices", slices).option("page_limit", "2").load()
+    requests = sorted(["2024-01-01 0", "2024-01-01 2", "2024-01-01 4", "2024-01-08 0", "2024-01-08 2"])
+    table = RequestTable.create(spark, scratch + "/table")
+    for turn in ("a", "b"):
+        result = loads.load_from_source(spark, table, records, f"{scratch}/{turn}")
+        assert sorted((r.unique_key, r.agency) for r in table.read().collect()) == [(1, "2024-01-01"), (2, "2024-01-01")]
+        assert {r.outcome: r.records for r in result.metrics.collect()}["inserted"] == (2 if turn == "a" else 0)
+        with open(log) as f:
+            assert sorted(f.read().split("\n")[:-1]) == sorted(requests * (1 + (turn == "b")))
+    for _ in range(2):
+        written = extract.extract_source_to_csv(spark, records, scratch + "/csv", scratch + f"/work{_}", mode="overwrite")
+        assert [(r.unique_key, r.agency) for r in written.collect()] == [("1", "2024-01-01"), (None, "2024-01-01"), ("2", "2024-01-01"), ("1", "2024-01-08")]
