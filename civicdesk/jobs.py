@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civicdesk.functions.expressions import created_window, month_of
 from civicdesk.functions.parsing import empty_to_null, key_status, parse_coordinate, parse_key, parse_timestamp
-from civicdesk.operators import approx, durations, keys, ordering, profiling, reports
+from civicdesk.operators import activity, approx, durations, keys, ordering, profiling, reports
 from civicdesk.plans import extract, loads, report_set as report_set_plan
 from civicdesk.plans.cleaning import ACCEPTED, classify_api, classify_csv
 from civicdesk.plans.cleaning import reject_report as reject_report_plan
+from civicdesk.plans.history import request_history as request_history_plan
+from civicdesk.plans.month_table import MonthTable, upsert_by_month as upsert_months
+from civicdesk.plans.refresh import daily_refresh as daily_refresh_plan
 from civicdesk.plans.table import RequestTable, bulk_append as bulk_append_table, read_window_by_month, write_by_month
-from civicdesk.plans.workspace import new_work_dir
+from civicdesk.plans.workspace import new_work_dir, written_once
 from civicdesk.schema import DEFAULT_CATEGORY, REQUEST_COLUMNS, TEXT_COLUMNS
 from civicdesk.sources import api_pages as pages_src
 from civicdesk.sources import extracts
@@ -140,6 +143,21 @@ def stored_suspicious_rows(spark, tables_dir):
     return reports.stored_suspicious_rows(_requests(spark, tables_dir))
 
 
+def daily_backlog(spark, tables_dir):
+    """Requests opened, closed and still open per agency and day."""
+    return activity.daily_backlog(written_once(activity.daily_moves(_requests(spark, tables_dir)), "daily-moves"))
+
+
+def volume_trend(spark, tables_dir):
+    """Each borough's daily volume as trend, weekly pattern and remainder."""
+    return activity.volume_trend(written_once(activity.daily_requests(_requests(spark, tables_dir)), "daily-requests"))
+
+
+def hot_spots(spark, tables_dir):
+    """Where each complaint type clusters, per grid cell."""
+    return activity.hot_spots(written_once(activity.cell_counts(_requests(spark, tables_dir)), "cell-counts"))
+
+
 def approx_median_response(spark, tables_dir):
     return durations.approx_median_response(_requests(spark, tables_dir))
 
@@ -369,6 +387,32 @@ def upsert_from_pages(spark, tables_dir):
     return loads.upsert_from_pages(spark, table, _pages(spark, tables_dir), posixpath.join(work, "merged")).read()
 
 
+def upsert_by_month(spark, tables_dir):
+    """As upsert_from_pages, but only the creation months that hold a changed request are written again."""
+    work = new_work_dir(spark, "upsert-by-month")
+    table = MonthTable.create(spark, posixpath.join(work, "table"), _requests(spark, tables_dir))
+    upsert_months(spark, table, _pages(spark, tables_dir), posixpath.join(work, "refresh"))
+    return table.read()
+
+
+def request_history(spark, tables_dir):
+    """Every state that the stored table, the extracts and the API showed for each request, and when."""
+    return request_history_plan(
+        _requests(spark, tables_dir),
+        classify_csv(_files(spark, tables_dir), _lines(spark, tables_dir)),
+        classify_api(_pages(spark, tables_dir)),
+    )
+
+
+def daily_refresh(spark, tables_dir, published: str | None = None, mode: str = "errorifexists"):
+    """Load all sources, then publish the reports to ``published`` (default: a new folder)."""
+    work = new_work_dir(spark, "daily-refresh")
+    return daily_refresh_plan(
+        spark, _stored_table(spark, tables_dir, work), _files(spark, tables_dir), _lines(spark, tables_dir),
+        _pages(spark, tables_dir), posixpath.join(work, "load"), published or posixpath.join(work, "reports"), mode
+    )
+
+
 def duplicate_keys(spark, tables_dir):
     return keys.duplicate_keys(
         _requests(spark, tables_dir),
