@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import hashlib
 import io
+import json
 import os
 import posixpath
+import re
 import uuid
 import zlib
 from functools import lru_cache
@@ -49,6 +51,23 @@ class _Ambiguous(Exception):
     """A piece begins or ends with white space, which the tokenizer may join to its neighbour's."""
 
 
+class _Remembered(dict):
+    """Results of a function. When full, those not asked for again since the last time it was full go."""
+
+    def __init__(self, function, most: int):
+        self.function, self.most, self.older = function, most, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class Encoder:
     """Encodes whole texts with a byte-level tokenizer, remembering the ids of space-separated pieces.
 
@@ -57,23 +76,36 @@ class Encoder:
     with other white space next to a space is encoded in one go.
     """
 
-    MOST_PIECES = 250_000
+    MOST_PIECES = 600_000
+    LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        encode, most = self.encode_whole, self.MOST_PIECES
-
-        class Pieces(dict):
-            def __missing__(self, piece: str) -> bytes:
-                if not piece or piece[0].isspace() or piece[-1].isspace():
-                    raise _Ambiguous
-                if len(self) >= most:
-                    self.clear()
-                ids = self[piece] = encode(" " + piece)
-                return ids
-
-        self.pieces = Pieces()
+        self.pieces = _Remembered(self._piece, self.MOST_PIECES)
+        self.tails = _Remembered(self.encode_whole, self.MOST_PIECES)
+        rules = json.loads(tokenizer_json)
+        splitter = rules["pre_tokenizer"] or {}
+        # The plain byte-level splitter ends a word after its last letter, whatever follows.
+        self.word = None
+        if splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not rules["normalizer"]:
+            self.word = re.compile(f"[{self.LETTERS}]+").match
+            shown = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            self.space = shown(" a")[0][0][:-1]
+            self.as_bytes = str.maketrans({c: shown(c)[0][0].removeprefix(self.space) for c in self.LETTERS})
+            self.model = self.tokenizer.model
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a piece with the space before it."""
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            raise _Ambiguous
+        word = self.word and self.word(piece)
+        if not word:
+            return self.encode_whole(" " + piece)
+        if word.end() < len(piece):
+            return self.pieces[word[0]] + self.tails[piece[word.end():]]
+        tokens = self.model.tokenize(self.space + piece.translate(self.as_bytes))
+        return np.array([t.id for t in tokens], self.dtype).tobytes()
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()

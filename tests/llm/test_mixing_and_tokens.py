@@ -65,3 +65,12 @@ def test_empty_table(spark, scratch):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     write_token_files(docs, scratch + "/none")
     assert read_token_index(spark, scratch + "/none").count() == 0
+
+
+def test_words_with_marks_and_forgotten_pieces_encode_like_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    encoder.pieces.most = 3
+    texts = ["we don't, 'tis x's end.\nNext ªb x²y ÀÉ ß1a", "a <|endoftext|>b c<|endoftext|>", "ǅa ʼn áb _a a_b c­d", "one two three one two four one"]
+    for text in texts * 2:
+        assert encoder.encode(text) == encoder.encode_whole(text)
