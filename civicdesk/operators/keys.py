@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from civicdesk.plans.cleaning import ACCEPTED, API_TYPED_SQL, CSV_TYPED_SQL
+from civicdesk.plans.loads import BROADCAST_KEY_LIMIT
 from civicdesk.schema import REQUEST_COLUMNS
 
 
-# Incoming record counts up to this are checked against the stored table by
-# broadcasting their keys (8 bytes each); above it the stored rows are
-# matched with a shuffled semi-join.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def _typed(df: DataFrame, source: str) -> DataFrame:
     return df.select(F.lit(source).alias("source"), F.struct(*REQUEST_COLUMNS).alias("row"), "unique_key")
 
