@@ -54,5 +54,19 @@ def test_tables(spark):
     left = sorted((tuple(r) for r in remove_passages(docs, bench).collect()), key=repr)
     assert left == [(1, "before,  after " + "and on " * 10, 5), (3, None, 7), (4, "clean text", 8), (4, "clean text", 8)]
     assert find_passages(docs, bench.limit(0)).where("n_hit > 0").count() == 0
-    with pytest.raises(ValueError):
-        find_passages(docs, bench, most_words=3)
+
+
+def test_a_benchmark_in_parts_gives_the_same_result(spark):
+    items, texts = cases(1)
+    long = " ".join(f"w{i}" for i in range(150))
+    items += [(60, long)]
+    # Cutting the first passage joins the two halves of another one.
+    texts += [long, "x " + long[80:200] + " y" * 30, " ".join([*long.split()[:5], items[0][1] or "", *long.split()[5:10], "z " * 40])]
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = spark.createDataFrame([(i // 2, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, _row int")
+    parts = find_passages(docs, bench, most_words=100)
+    assert parts.columns == ["doc_id", "n_words", "n_hit", "items"]
+    want = sorted((*brute_force(t, items), i // 2) for i, t in enumerate(texts))
+    assert sorted((r.n_words, r.n_hit, r["items"], r.doc_id) for r in parts.collect()) == want
+    whole, cut = (sorted(map(tuple, remove_passages(docs, bench, most_words=n).collect()), key=repr) for n in (500_000, 100))
+    assert cut == whole and 0 < len(cut) < len(texts)
