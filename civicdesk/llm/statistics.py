@@ -25,23 +25,20 @@ def with_statistics(docs: DataFrame, text: str = "text", window: int = 3) -> Dat
 
     n_dup_lines counts lines with a word that equal an earlier line;
     n_repeat_words the words in windows of ``window`` words found twice or
-    more in the text. A window is one BIGINT: its hash, with its position in
-    the lowest 20 bits (31 in a text of a million words or more). Sorted,
+    more in the text. A window is its 64-bit hash and its position. Sorted,
     equal windows stand side by side, so no text is compared with itself
     pair by pair. Each step is its own projection, which keeps the arrays
     from being computed twice.
     """
-    t, w, r, h, p, ls = (free_name(docs, f"_stat_{k}") for k in ("text", "words", "room", "windows", "places", "lines"))
-    n, room = F.size(w), F.col(r)
-    above = F.lit(2**63 - 1) - room
+    t, w, h, p, ls = (free_name(docs, f"_stat_{k}") for k in ("text", "words", "windows", "places", "lines"))
+    n = F.size(w)
     hashed = F.transform(
         w,
-        lambda word, i: F.xxhash64(word, *[F.get(w, i + k) for k in range(1, window)])
-        .bitwiseAND(F.col(h)).bitwiseOR(i.cast("bigint")),
+        lambda word, i: F.struct(F.xxhash64(word, *[F.get(w, i + k) for k in range(1, window)]).alias("hash"), i.cast("bigint").alias("at")),
     )
     # The last words begin no window.
     windows = F.when(n >= window, F.sort_array(F.slice(hashed, 1, F.greatest(n - window + 1, F.lit(0)))))
-    repeated = F.filter(h, lambda x, i: (x - F.get(h, i - 1) <= room) | (F.get(h, i + 1) - x <= room))
+    repeated = F.filter(h, lambda x, i: (x["hash"] == F.get(h, i - 1)["hash"]) | (x["hash"] == F.get(h, i + 1)["hash"]))
     covered = F.aggregate(
         p,
         F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(-window).cast("bigint").alias("last")),
@@ -52,10 +49,8 @@ def with_statistics(docs: DataFrame, text: str = "text", window: int = 3) -> Dat
         docs.withColumn(t, F.coalesce(F.col(text), F.lit("")))
         .withColumn(w, words(F.col(t)))
         .withColumn(ls, F.filter(F.split(t, "\n"), lambda line: F.ltrim(line, F.lit(WHITE_SPACE)) != ""))
-        .withColumn(r, F.when(n < (1 << 20), F.lit((1 << 20) - 1)).otherwise(F.lit((1 << 31) - 1)).cast("bigint"))
-        .withColumn(h, above)
         .withColumn(h, windows)
-        .withColumn(p, F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(room))))
+        .withColumn(p, F.sort_array(F.transform(repeated, lambda x: x["at"])))
     )
     values = {
         "n_words": n,
@@ -66,4 +61,4 @@ def with_statistics(docs: DataFrame, text: str = "text", window: int = 3) -> Dat
         "n_lines": F.size(ls),
         "n_capitals": F.regexp_count(t, F.lit("[A-Z]")),
     }
-    return steps.withColumn("stats", F.struct(*[v.cast("bigint").alias(k) for k, v in values.items()])).drop(t, w, r, h, p, ls)
+    return steps.withColumn("stats", F.struct(*[v.cast("bigint").alias(k) for k, v in values.items()])).drop(t, w, h, p, ls)

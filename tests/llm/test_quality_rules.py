@@ -33,6 +33,13 @@ def test_statistics_match_brute_force(spark):
         assert got[i]["_stat_text"] == 7
 
 
+def test_distinct_windows_of_a_very_long_text_are_not_repeated(spark):
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(1_500_000)), lambda i: i.cast("string"))
+    df = spark.range(1).select("id", F.array_join(numbers, " ").alias("text"))
+    stats = with_statistics(df).first().stats
+    assert (stats.n_words, stats.n_repeat_words) == (1_500_000, 0)
+
+
 def prose(rng, n=120):
     return " ".join("".join(rng.choice("aeinorst") for _ in range(rng.choice([2, 3, 5, 7, 9]))) for _ in range(n))
 
