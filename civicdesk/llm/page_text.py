@@ -27,6 +27,8 @@ from civicdesk.llm.labelled_pages import PAGES
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr img".split())
 NO_TEXT = frozenset("head script style title noscript template textarea select option svg math iframe object button".split())
+#: What leaves an open head open; anything else begins the body, as </head> may be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 #: An open paragraph ends where one of these begins.
 ENDS_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
@@ -57,6 +59,8 @@ class _Blocks(HTMLParser):
         return [*found, "any"]
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.close_to({"head"})
         if tag not in INLINE:
             if tag != "br":
                 self.flush()
@@ -87,6 +91,8 @@ class _Blocks(HTMLParser):
         self.close_to({tag})
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip(" \t\n\f\r"):
+            self.close_to({"head"})
         if not self.silent:
             self.text.append(data)
             self.linked += len(data) * any(t == "a" for t, _, _ in self.open[-3:])

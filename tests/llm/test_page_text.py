@@ -15,6 +15,13 @@ def test_article_of_an_unseen_page():
     assert default_model().extract(PAGE[:PAGE.index("</article>")]) == want
 
 
+def test_a_head_without_end_tag_ends_where_the_body_begins():
+    want = default_model().extract(PAGE)
+    for begin in ("", "<body>", "<noscript><img src=x></noscript><body class=b>"):
+        assert default_model().extract(PAGE.replace("</head>", begin)) == want
+    assert [b[0] for b in page_blocks("<head><title>T</title>\n<meta name=a> Plain text.<p>More.")] == ["Plain text.", "More."]
+
+
 def test_labelled_pages_are_read_right_when_held_out():
     right = total = 0
     for i, page in enumerate(PAGES):
