@@ -41,10 +41,11 @@ SOURCE_SCHEMA = (
 
 
 class SlicePartition(InputPartition):
-    def __init__(self, start: str, end: str):
-        super().__init__((start, end))
+    def __init__(self, start: str, end: str, limit: int | None = None):
+        super().__init__((start, end, limit))
         self.start = start
         self.end = end
+        self.limit = limit
 
 
 def http_fetch(slice_start: str, slice_end: str, offset: int, limit: int, options: dict) -> list:
@@ -86,7 +87,7 @@ class PagedRequestReader(DataSourceReader):
     def partitions(self):
         o = self.options
         if o.get("slices"):
-            return [SlicePartition(a, b) for a, b in json.loads(o["slices"])]
+            return [SlicePartition(*s) for s in json.loads(o["slices"])]
         return [SlicePartition(a, b) for a, b in date_slices(o["start"], o["end"], int(o.get("slice_days", "7")))]
 
     def fetch_function(self):
@@ -94,7 +95,7 @@ class PagedRequestReader(DataSourceReader):
 
     def read(self, partition: SlicePartition):
         fetch = self.fetch_function()
-        limit = int(self.options.get("page_limit", "50000"))
+        limit = partition.limit or int(self.options.get("page_limit", "50000"))
         pause = float(self.options.get("pause_seconds", "0"))
         slice_start = dt.date.fromisoformat(partition.start)
         offset = 0
@@ -113,7 +114,8 @@ class PagedRequestReader(DataSourceReader):
 class PagedRequestSource(DataSource):
     """Options: url or fetch, start, end, slice_days (7), page_limit (50000),
     pause_seconds (0), timeout (60), columns; or slices, a JSON list of
-    [start, end] dates, in place of start, end and slice_days."""
+    [start, end] dates, in place of start, end and slice_days. A slice may
+    have its own page limit as a third value."""
 
     @classmethod
     def name(cls) -> str:
