@@ -71,7 +71,7 @@ def _share(count: Column) -> Column:
     return (F.lit(1) + F.call_function("div", whole(F.lit(1_000_000_000)) * whole(count + 5), whole(F.col("total") + 5 * F.col("v")))).cast("bigint")
 
 
-def _cell(key, frame: pd.DataFrame) -> pd.DataFrame:
+def _cell(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     """Sum over the terms of one cell, for each two of its sources, of what their difference exceeds that in a missing term."""
     row_block, column_block = key[1], key[2]
     sources = frame.drop_duplicates("source").reset_index(drop=True)
