@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from civicdesk.schema import REQUEST_COLUMNS, REQUEST_READ_SCHEMA, project_strict
+from civicdesk.sources.csv_records import read_records, split_fields
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -57,33 +58,14 @@ def read_requests_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REQUEST_READ_SCHEMA])
 
 
-_FIELD = r',(?:"[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
-
-
-def split_fields(record: Column) -> Column:
-    """The fields of one CSV record's text, quotes undoubled; a closing line break is no part of it."""
-    text = F.concat(F.lit(","), F.regexp_replace(record, r"\r?\n?\z", ""))
-
-    def value(field: Column) -> Column:
-        bare = F.substring(field, F.lit(2), F.length(field) - 1)
-        quoted = F.substring(bare, F.lit(2), F.length(bare) - 2)
-        return F.when(bare.rlike(r'(?s)^".*"\z'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(bare)
-
-    return F.transform(F.regexp_extract_all(text, F.lit(_FIELD), F.lit(0)), value)
-
-
 def read_extract_folder(spark: SparkSession, path: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """A folder of raw CSV extract files as the (files, lines) pair the CSV load takes.
 
     Each file has its own header line, so files with different column orders
-    or extra columns bind correctly later. Spark's CSV reader finds the records
-    (quoted line breaks included) and hands over their text; the fields, however
-    many, are split from it with quotes undoubled, and an empty field is ''.
-    Records are staged as Parquet under ``work_dir``, and numbered in
-    file order: a file is read by one task from start to end, so the
-    position of a record is its row id minus the id of its file's header
-    line. That needs one small aggregation per file, never a window over a
-    file's records.
+    or extra columns bind correctly later. A large file is read by many tasks
+    (:mod:`civicdesk.sources.csv_records`). The fields, however many, are split
+    from each record with quotes undoubled, and an empty field is ''.
+    Records are staged as Parquet under ``work_dir``.
 
     files: file_name (the file's full path, unique even where sub-folders
     reuse a name), window_start and window_end (NULL: unknown for raw
@@ -91,37 +73,21 @@ def read_extract_folder(spark: SparkSession, path: str, work_dir: str) -> tuple[
     lines: line_id (increasing with position), file_name, line_no (1-based,
     header not counted), fields (the record's fields in file order).
     """
-    schema = T.StructType([T.StructField("first", T.StringType()), T.StructField("record", T.StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .options(header="false", multiLine="true", recursiveFileLookup="true", quote='"', escape='"', emptyValue="",
-                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", mode="PERMISSIVE",
-                 encoding="UTF-8", maxColumns="1000000", columnNameOfCorruptRecord="record")
-        .csv(path)
-    )
-    # A record of any other length than one field counts as corrupt, which gives its whole text.
-    values = F.when(F.col("record").isNull(), F.array(F.coalesce("first", F.lit("")))).otherwise(split_fields(F.col("record")))
-    staged_path = posixpath.join(work_dir, "raw_records")
-    raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("downloaded_at"),
-        F.monotonically_increasing_id().alias("row_id"),
-        values.alias("fields"),
-    ).write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    starts = staged.groupBy("file_name").agg(F.min("row_id").alias("header_id"), F.max("downloaded_at").alias("downloaded_at"))
-    headers = staged.join(starts.select("file_name", F.col("header_id").alias("row_id")), ["file_name", "row_id"], "left_semi")
-    files = starts.join(headers.select("file_name", F.col("fields").alias("header")), "file_name").select(
+    staged = posixpath.join(work_dir, "raw_records")
+    records = read_records(spark, path, work_dir).withColumn("fields", split_fields(F.col("record"))).drop("record")
+    records.write.mode("errorifexists").parquet(staged)
+    records = spark.read.schema(records.schema).parquet(staged)
+    files = records.where("number = 1").select(
         "file_name",
         F.lit(None).cast("date").alias("window_start"),
         F.lit(None).cast("date").alias("window_end"),
         "downloaded_at",
-        "header",
+        F.col("fields").alias("header"),
     )
-    lines = staged.join(starts.select("file_name", "header_id"), "file_name").select(
-        F.col("row_id").alias("line_id"),
-        "file_name",
-        (F.col("row_id") - F.col("header_id")).alias("line_no"),
-        "fields",
-    ).where(F.col("line_no") >= 1)
+    # Ids leave room for the records of all earlier files: one row per file.
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    starts = records.groupBy("file_name").agg(F.max("number").alias("records")).select(
+        "file_name", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("start"))
+    lines = records.where("number > 1").join(starts, "file_name").select(
+        (F.col("start") + F.col("number")).alias("line_id"), "file_name", (F.col("number") - 1).alias("line_no"), "fields")
     return files, lines
