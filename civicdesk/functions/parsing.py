@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 _NUMBER_SHAPE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_PLAIN_KEY = r"^-?\d{1,18}\z"
 _NUMBER_PARTS = r"^\s*([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*\z"
 _INFINITY_SHAPE = r"(?i)^\s*[+-]?inf(inity)?\s*\z"
 _TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
@@ -28,24 +29,41 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_key(c) -> Column:
     """Exact BIGINT of a whole-number text, else NULL.
 
-    Decided from the digits and the exponent, before any cast could round:
-    the value is its digits, without leading and trailing zeros, times a
-    power of ten. It is whole when that power is not negative, and fits when
-    it has at most 19 places; the last check is the cast to BIGINT itself.
+    Nearly all keys are plain digits, which are cast. Others are decided from the
+    digits and the exponent, before any cast could round: the value is its
+    digits, without leading and trailing zeros, times a power of ten. It is
+    whole when that power is not negative, and fits when it has at most 19
+    places; the last check is the cast to BIGINT itself.
     """
     v = _col(c)
-    number = F.when(v.rlike(_NUMBER_SHAPE), v)
+    return F.when(v.rlike(_PLAIN_KEY), v.try_cast("bigint")).when(v.rlike(_NUMBER_SHAPE), _with(v, _exact_key))
+
+
+def _exact_key(number: Column) -> Column:
     part = lambda i: F.regexp_extract(number, _NUMBER_PARTS, i)
-    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
-    kept = F.rtrim(digits, F.lit("0"))
-    exponent = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int"))
-    power = exponent - F.length(part(3)) + F.length(digits) - F.length(kept)
-    whole = F.when((power >= 0) & (F.length(kept) + power <= 19),
-                   F.concat(F.regexp_replace(part(1), r"\+", ""), kept, F.repeat(F.lit("0"), power.cast("int"))))
-    return F.when(kept == "", F.when(number.isNotNull(), F.lit(0).cast("bigint"))).otherwise(whole.try_cast("bigint"))
+    parts = F.struct(
+        F.when(part(1) == "-", F.lit("-")).otherwise(F.lit("")).alias("sign"),
+        F.ltrim(F.concat(part(2), part(3)), F.lit("0")).alias("digits"),
+        F.length(part(3)).alias("places"),
+        F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int")).alias("exponent"),
+    )
+
+    def value(p: Column) -> Column:
+        kept = F.rtrim(p["digits"], F.lit("0"))
+        power = p["exponent"] - p["places"] + F.length(p["digits"]) - F.length(kept)
+        whole = F.when((power >= 0) & (F.length(kept) + power <= 19),
+                       F.concat(p["sign"], kept, F.repeat(F.lit("0"), power.cast("int"))))
+        return F.when(kept == "", F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+
+    return _with(parts, value)
 
 
 def key_status(c) -> Column:

@@ -67,10 +67,14 @@ class RequestTable:
         committed = _committed(self.spark, self._generation_path(n))
         return [committed[name] for name in sorted(committed)]
 
-    def read(self) -> DataFrame:
+    def locations(self) -> list[str]:
+        """Paths of everything that readers take: seed locations and committed segments."""
         n = self.generation()
         seeds = self.seeds if n in (None, 0) else ()
-        paths = [*seeds, *(self.segments(n) if n is not None else [])]
+        return [*seeds, *(self.segments(n) if n is not None else [])]
+
+    def read(self) -> DataFrame:
+        paths = self.locations()
         if not paths:
             return self.spark.createDataFrame([], REQUEST_READ_SCHEMA)
         return self.spark.read.schema(REQUEST_READ_SCHEMA).parquet(*paths)
@@ -105,8 +109,8 @@ class RequestTable:
             raise RuntimeError(f"no table at {self.path}; create it first")
         return self._write_segment(rows, segment or uuid.uuid4().hex, n)
 
-    def read_segment(self, path: str) -> DataFrame:
-        return self.spark.read.schema(REQUEST_READ_SCHEMA).parquet(path)
+    def read_segment(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(REQUEST_READ_SCHEMA).parquet(*paths)
 
 
 def _fs(spark: SparkSession, path: str):
