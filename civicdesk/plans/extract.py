@@ -35,6 +35,6 @@ def extract_source_to_csv(spark: SparkSession, records: DataFrame, path: str, wo
     """
     staged = posixpath.join(work_dir, "requested")
     records.write.parquet(staged)
-    ordered = spark.read.schema(records.schema).parquet(staged).orderBy("slice_start", "page_offset", "position")
+    ordered = spark.read.schema(records.schema).parquet(staged).where("position >= 0").orderBy("slice_start", "page_offset", "position")
     write_csv(ordered.select(*REQUEST_COLUMNS), path, mode)
     return read_csv_text(spark, path).select(*REQUEST_COLUMNS)

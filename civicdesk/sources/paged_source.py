@@ -7,7 +7,7 @@ size until a page comes back empty (a short page does not end the scan).
 An HTTP error fails the task, and Spark's task retry asks again from
 offset 0 of that slice only; fetches are read-only, so a retry is safe.
 
-Every value arrives as text, with the slice, offset and array position of
+Each page becomes one Arrow record batch. Every value arrives as text, with the slice, offset and array position of
 its record, which give the arrival order the loads need. The fetch is a
 function ``fetch(slice_start, slice_end, offset, limit, options) -> list``;
 the default one calls the HTTP API, and ``fetch`` may name another as
@@ -31,7 +31,19 @@ import time
 import urllib.parse
 import urllib.request
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 
 from civicdesk.schema import REQUEST_COLUMNS
 
@@ -80,9 +92,35 @@ def date_slices(start: str, end: str, days: int) -> list[tuple[str, str]]:
     return out
 
 
+def _is_on(options: dict, name: str) -> bool:
+    return options.get(name, "false").lower() == "true"
+
+
+def _text_column(page: list, name: str) -> pa.Array:
+    values = [record.get(name) for record in page]
+    try:
+        return pa.array(values, pa.string())
+    except (pa.ArrowTypeError, pa.ArrowInvalid):
+        return pa.array([None if v is None else str(v) for v in values], pa.string())
+
+
+def page_batch(page: list, slice_start: dt.date, slice_end: dt.date, offset: int, marked: bool) -> pa.RecordBatch:
+    """One page as a record batch; ``marked`` puts a row for the request itself before its records."""
+    page = [{}, *page] if marked else page
+    columns = [_text_column(page, c) for c in REQUEST_COLUMNS]
+    first = -1 if marked else 0
+    columns += [pa.array([slice_start] * len(page), pa.date32()), pa.array([offset] * len(page), pa.int64()),
+                pa.array(range(first, first + len(page)), pa.int32())]
+    names = [*REQUEST_COLUMNS, "slice_start", "page_offset", "position"]
+    if marked:
+        columns, names = [*columns, pa.array([slice_end] * len(page), pa.date32())], [*names, "slice_end"]
+    return pa.RecordBatch.from_arrays(columns, names)
+
+
 class PagedRequestReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, fetch=None):
         self.options = dict(options)
+        self.fetch = fetch
 
     def partitions(self):
         o = self.options
@@ -90,42 +128,88 @@ class PagedRequestReader(DataSourceReader):
             return [SlicePartition(*s) for s in json.loads(o["slices"])]
         return [SlicePartition(a, b) for a, b in date_slices(o["start"], o["end"], int(o.get("slice_days", "7")))]
 
-    def fetch_function(self):
-        return _resolve(self.options.get("fetch"))
-
-    def read(self, partition: SlicePartition):
-        fetch = self.fetch_function()
+    def read(self, partition: SlicePartition | None):
+        if partition is None:
+            return
+        fetch = self.fetch or _resolve(self.options.get("fetch"))
         limit = partition.limit or int(self.options.get("page_limit", "50000"))
         pause = float(self.options.get("pause_seconds", "0"))
-        slice_start = dt.date.fromisoformat(partition.start)
+        marked = _is_on(self.options, "mark_requests")
+        window = dt.date.fromisoformat(partition.start), dt.date.fromisoformat(partition.end)
         offset = 0
         while True:
             page = fetch(partition.start, partition.end, offset, limit, self.options)
+            if page or marked:
+                yield page_batch(page, *window, offset, marked)
             if not page:
                 return
-            for position, record in enumerate(page):
-                values = [None if record.get(c) is None else str(record.get(c)) for c in REQUEST_COLUMNS]
-                yield (*values, slice_start, offset, position)
             offset += limit
             if pause:
                 time.sleep(pause)
 
 
+def _day(text) -> dt.date | None:
+    """The day that an ISO time or date starts with."""
+    try:
+        return dt.date.fromisoformat(str(text)[:10])
+    except ValueError:
+        return None
+
+
+class FilteringReader(PagedRequestReader):
+    """Asks only for the days that the query's conditions on ``created_date`` leave.
+
+    Spark still checks every condition itself, as a day is wider than a time.
+    """
+
+    earliest, latest = dt.date.min, dt.date.max
+
+    def pushFilters(self, filters):
+        for f in filters:
+            if getattr(f, "attribute", None) == ("created_date",):
+                days = [_day(v) for v in (f.value if isinstance(f, In) else [getattr(f, "value", None)])]
+                if days and None not in days:
+                    if isinstance(f, (GreaterThan, GreaterThanOrEqual, EqualTo, In)):
+                        self.earliest = max(self.earliest, min(days))
+                    if isinstance(f, (LessThan, LessThanOrEqual, EqualTo, In)):
+                        self.latest = min(self.latest, max(days))
+            yield f
+
+    def partitions(self):
+        left = []
+        for p in super().partitions():
+            start, end = max(_day(p.start), self.earliest), min(_day(p.end), self.latest)
+            if start <= end:
+                left.append(SlicePartition(start.isoformat(), end.isoformat(), p.limit))
+        return left
+
+
 class PagedRequestSource(DataSource):
     """Options: url or fetch, start, end, slice_days (7), page_limit (50000),
     pause_seconds (0), timeout (60), columns; or slices, a JSON list of
     [start, end] dates, in place of start, end and slice_days. A slice may
-    have its own page limit as a third value."""
+    have its own page limit as a third value.
+
+    push_dates (false): conditions on created_date, which compare it with ISO
+    text, narrow the windows that are requested. This needs
+    spark.sql.python.filterPushdown.enabled.
+
+    mark_requests (false): every request, the last and empty one too, gives a
+    row of its own with position -1, and column slice_end is added (see
+    :func:`request_log`)."""
+
+    fetch = None
 
     @classmethod
     def name(cls) -> str:
         return "paged_requests"
 
     def schema(self) -> str:
-        return SOURCE_SCHEMA
+        return SOURCE_SCHEMA + (", slice_end date" if _is_on(self.options, "mark_requests") else "")
 
     def reader(self, schema) -> PagedRequestReader:
-        return PagedRequestReader(self.options)
+        reads = FilteringReader if _is_on(self.options, "push_dates") else PagedRequestReader
+        return reads(self.options, type(self).fetch)
 
 
 def source_with_fetch(fetch) -> type[PagedRequestSource]:
@@ -134,13 +218,9 @@ def source_with_fetch(fetch) -> type[PagedRequestSource]:
     Spark ships the class and the callable to the executors by pickling, so
     the callable need not be importable there.
     """
+    return type("BoundSource", (PagedRequestSource,), {"fetch": staticmethod(fetch)})
 
-    class BoundReader(PagedRequestReader):
-        def fetch_function(self):
-            return fetch
-
-    class BoundSource(PagedRequestSource):
-        def reader(self, schema) -> PagedRequestReader:
-            return BoundReader(self.options)
 
-    return BoundSource
+def request_log(rows: DataFrame) -> DataFrame:
+    """``(slice_start, slice_end, page_offset, records)`` per request, from rows read with ``mark_requests``."""
+    return rows.groupBy("slice_start", "slice_end", "page_offset").agg(F.count_if(F.col("position") >= 0).alias("records"))
