@@ -10,6 +10,7 @@ words that no item has are skipped beforehand, as no match can cross them.
 A task holds at most ``most_words`` words of the benchmark. A larger benchmark is
 split into parts; every document is searched for each of them, and what they find is
 put together, so the result doesn't depend on the parts. NULL texts have no words.
+Items without an id are searched like all others, but no list of items names them.
 """
 
 from __future__ import annotations
@@ -53,8 +54,8 @@ class _Vocabulary(dict):
 class Benchmark:
     """The items as an automaton; built once per worker from their texts."""
 
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
-        self.ids = [str(i) for i, _ in items]
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+        self.ids = [None if i is None else str(i) for i, _ in items]
         texts = [words_of(t) for _, t in items]
         self.vocabulary = _Vocabulary()
         for words in texts:
@@ -72,7 +73,7 @@ class Benchmark:
         for start, end in edges.reshape(-1, 2):
             if end - start >= self.shortest:
                 found |= self.automaton.matches(numbers[start:end].tolist(), hit, int(start))
-        return hit, sorted({self.ids[i] for i in found})
+        return hit, sorted({self.ids[i] for i in found} - {None})
 
     def cut(self, text: str) -> tuple[str, int, int]:
         """The text without its hits, and how many of its words they had; what a cut joins is searched again."""
@@ -80,8 +81,8 @@ class Benchmark:
         while True:
             words = words_of(text)
             total = total or len(words)
-            hit, found = self.search(words)
-            if not found:
+            hit, _ = self.search(words)
+            if not hit.any():
                 return text, removed, total
             removed += int(hit.sum())
             text = without(text, hit)
@@ -109,7 +110,7 @@ def split_benchmark(benchmark: DataFrame, stage: Stage, window: int, most_words:
                     rows.append((part, len(piece), item, b" ".join(piece).decode()))
             yield pd.DataFrame(rows, columns=["part", "n", "item_id", "text"])
 
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL")
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
     kept = stage.keep(items.mapInPandas(pieces, "part bigint, n bigint, item_id string, text string").where("n > 0"), "benchmark")
     ranges: list[list[int]] = []
     for part, n in sorted(tuple(r) for r in kept.groupBy("part").agg(F.sum("n")).collect()):
@@ -132,7 +133,7 @@ def _search_parts(docs: DataFrame, parts: list[DataFrame], window: int, stage: S
                 rows = []
                 for row, text in zip(frame["row"], frame["text"]):
                     hit, ids = known.search(words_of(text))
-                    if ids:
+                    if hit.any():
                         rows.append((row, np.flatnonzero(hit), ids))
                 yield pd.DataFrame(rows, columns=["row", "places", "items"])
 

@@ -45,7 +45,7 @@ BATCH = 50
 #: Buckets up to this size may give pairs; larger ones are searched with an index.
 SMALL_BUCKET = 64
 #: Bytes of shingle sets in one block of the index.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 12_000_000
 
 _random = np.random.default_rng(20_240_117)
 _SCALE = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -83,7 +83,8 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def _describe(frames):
-    for frame in frames:
+    # A few hundred documents at a time, as their shingles take more room than their texts.
+    for frame in (f.iloc[i:i + 500] for f in frames for i in range(0, max(len(f), 1), 500)):
         sets = [shingle_set(t) for t in frame["text"]]
         hashes = np.array([minhashes(s) for s in sets], np.uint32).reshape(-1, BANDS, ROWS)
         keys = np.zeros(hashes.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -151,12 +152,15 @@ class _Index:
     """Which of some sets share shingles with another set, and how many."""
 
     def __init__(self, sets: list[np.ndarray]):
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        self.sizes = np.array([len(s) for s in sets])
         shingles = np.concatenate(sets)
-        order = np.argsort(shingles, kind="stable")
-        self.owner, self.sizes = owner[order], np.array([len(s) for s in sets])
-        self.shingles, self.start = np.unique(shingles[order], return_index=True)
-        self.end = np.append(self.start[1:], len(order))
+        order = np.argsort(shingles)
+        self.owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[order]
+        shingles = shingles[order]
+        del order
+        self.start = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
+        self.end = np.append(self.start[1:], len(shingles))
+        self.shingles = shingles[self.start]
 
     def similar(self, other: np.ndarray, similarity: float) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.shingles, other), len(self.shingles) - 1)

@@ -27,7 +27,8 @@ class Stage:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = posixpath.join(self.path, name)
-        df.write.parquet(path)
+        # Each writing task holds a row group; with whole texts, one of the usual size weighs on a small executor.
+        df.write.option("parquet.block.size", 32 << 20).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 

@@ -56,6 +56,16 @@ def test_tables(spark):
     assert find_passages(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("most_words", [500_000, 20])
+def test_items_without_an_id_are_found_and_cut(spark, most_words):
+    items = [(None, "x y"), (None, "p q r s"), (7, "q r s"), (8, " ".join(f"w{i}" for i in range(18)))]
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "a x y b"), (2, "p q r s t u v w a"), (3, "a b")], "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in find_passages(docs, bench, most_words=most_words).collect()}
+    assert found == {1: (2, []), 2: (4, ["7"]), 3: (0, [])}
+    assert sorted(r.text for r in remove_passages(docs, bench, most_words=most_words).collect()) == [" t u v w a", "a  b", "a b"]
+
+
 def test_a_benchmark_in_parts_gives_the_same_result(spark):
     items, texts = cases(1)
     long = " ".join(f"w{i}" for i in range(150))
