@@ -10,6 +10,7 @@ they wrote, read back. Parameters default to the dashboard's values.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -20,6 +21,7 @@ from civicdesk.plans import extract, loads, report_set as report_set_plan
 from civicdesk.plans.cleaning import ACCEPTED, classify_api, classify_csv
 from civicdesk.plans.cleaning import reject_report as reject_report_plan
 from civicdesk.plans.history import request_history as request_history_plan
+from civicdesk.plans.layout import LOOKUP_COLUMNS, look_up, store_for_lookups
 from civicdesk.plans.month_table import MonthTable, upsert_by_month as upsert_months
 from civicdesk.plans.refresh import daily_refresh as daily_refresh_plan
 from civicdesk.plans.table import RequestTable, bulk_append as bulk_append_table, read_window_by_month, write_by_month
@@ -211,6 +213,23 @@ def pruned_scan(spark, tables_dir, start="2024-02-01", end="2024-02-29"):
     return read_window_by_month(spark, path, start, end)
 
 
+def indexed_lookup(spark, tables_dir, day="2024-02-14", borough="STATEN ISLAND", complaint_type="HEAT/HOT WATER", agency="EDCX"):
+    """Requests of one day, one borough, one complaint type and one agency, each looked up in one stored copy of the table."""
+    path = posixpath.join(new_work_dir(spark, "by-lookup"), "requests")
+    store_for_lookups(_requests(spark, tables_dir), path)
+    lookups = zip(LOOKUP_COLUMNS, (day, borough, complaint_type, agency))
+    found = [look_up(spark, path, column, value).select(F.lit(column).alias("lookup"), "*") for column, value in lookups]
+    return reduce(DataFrame.unionByName, found)
+
+
+INDEXED_LOOKUP_SQL = """
+SELECT 'created_date' AS lookup, * FROM service_requests WHERE created_date >= '2024-02-14' AND created_date < '2024-02-15'
+UNION ALL SELECT 'borough', * FROM service_requests WHERE borough = 'STATEN ISLAND'
+UNION ALL SELECT 'complaint_type', * FROM service_requests WHERE complaint_type = 'HEAT/HOT WATER'
+UNION ALL SELECT 'agency', * FROM service_requests WHERE agency = 'EDCX'
+"""
+
+
 def bulk_append(spark, tables_dir):
     path = posixpath.join(new_work_dir(spark, "bulk-append"), "requests")
     return bulk_append_table(spark, path, _requests(spark, tables_dir)).read()

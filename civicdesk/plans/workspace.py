@@ -39,6 +39,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders right below ``path`` whose Spark write has committed, by name."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "*", "_SUCCESS"))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def written_once(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder and read back, for results that several later steps read."""
     path = new_work_dir(df.sparkSession, name)

@@ -53,11 +53,15 @@ SOURCE_SCHEMA = (
 
 
 class SlicePartition(InputPartition):
-    def __init__(self, start: str, end: str, limit: int | None = None):
-        super().__init__((start, end, limit))
+    """A window to read: from its record number ``offset`` on, for at most ``pages`` pages."""
+
+    def __init__(self, start: str, end: str, limit: int | None = None, offset: int = 0, pages: int | None = None):
+        super().__init__((start, end, limit, offset, pages))
         self.start = start
         self.end = end
         self.limit = limit
+        self.offset = offset
+        self.pages = pages
 
 
 def http_fetch(slice_start: str, slice_end: str, offset: int, limit: int, options: dict) -> list:
@@ -136,8 +140,8 @@ class PagedRequestReader(DataSourceReader):
         pause = float(self.options.get("pause_seconds", "0"))
         marked = _is_on(self.options, "mark_requests")
         window = dt.date.fromisoformat(partition.start), dt.date.fromisoformat(partition.end)
-        offset = 0
-        while True:
+        offset, last = partition.offset, partition.pages and partition.offset + partition.pages * limit
+        while offset != last:
             page = fetch(partition.start, partition.end, offset, limit, self.options)
             if page or marked:
                 yield page_batch(page, *window, offset, marked)
@@ -180,15 +184,15 @@ class FilteringReader(PagedRequestReader):
         for p in super().partitions():
             start, end = max(_day(p.start), self.earliest), min(_day(p.end), self.latest)
             if start <= end:
-                left.append(SlicePartition(start.isoformat(), end.isoformat(), p.limit))
+                left.append(SlicePartition(start.isoformat(), end.isoformat(), p.limit, p.offset, p.pages))
         return left
 
 
 class PagedRequestSource(DataSource):
     """Options: url or fetch, start, end, slice_days (7), page_limit (50000),
     pause_seconds (0), timeout (60), columns; or slices, a JSON list of
-    [start, end] dates, in place of start, end and slice_days. A slice may
-    have its own page limit as a third value.
+    [start, end] dates, in place of start, end and slice_days. A slice may go
+    on with its own page limit, the offset to begin at and the most pages to read.
 
     push_dates (false): conditions on created_date, which compare it with ISO
     text, narrow the windows that are requested. This needs

@@ -39,6 +39,7 @@ CASES = [
     (jobs.table_page, jobs.TABLE_PAGE_SQL),
     (jobs.sql_view, jobs.EXAMPLE_SQL),
     (jobs.pruned_scan, jobs.PRUNED_SCAN_SQL),
+    (jobs.indexed_lookup, jobs.INDEXED_LOOKUP_SQL),
     (jobs.summary, reports.SUMMARY_SQL),
     (jobs.monthly_volume, reports.MONTHLY_VOLUME_SQL),
     (jobs.top_categories, reports.TOP_CATEGORIES_SQL),
