@@ -1,5 +1,8 @@
 """Each job against its DuckDB reference over the same tables."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
 from civicdesk import jobs
@@ -40,8 +43,6 @@ CASES = [
     (jobs.sql_view, jobs.EXAMPLE_SQL),
     (jobs.pruned_scan, jobs.PRUNED_SCAN_SQL),
     (jobs.indexed_lookup, jobs.INDEXED_LOOKUP_SQL),
-    (jobs.summary, reports.SUMMARY_SQL),
-    (jobs.monthly_volume, reports.MONTHLY_VOLUME_SQL),
     (jobs.top_categories, reports.TOP_CATEGORIES_SQL),
     (jobs.median_response_days, durations.MEDIAN_RESPONSE_DAYS_SQL),
     (jobs.median_response_hours, durations.MEDIAN_RESPONSE_HOURS_SQL),
@@ -66,3 +67,14 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale):
     tables = data_dir(scale)
     assert compare(job(spark, tables), tables, sql) == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_headline_reports_match_a_count_in_python(spark, scale):
+    tables = data_dir(scale)
+    rows = pq.read_table(f"{tables}/service_requests.parquet", columns=["created_date", "borough"]).to_pylist()
+    times = [r["created_date"] for r in rows if r["created_date"] is not None]
+    known = {r["borough"] for r in rows} - {None, "", "Unspecified"}
+    assert tuple(jobs.summary(spark, tables).first()) == (len(rows), len(known), min(times), max(times))
+    volume = Counter((r["created_date"].date().replace(day=1), r["borough"]) for r in rows if r["created_date"] and r["borough"])
+    assert {(r.month, r.borough): r.complaint_count for r in jobs.monthly_volume(spark, tables).collect()} == volume
