@@ -137,9 +137,15 @@ def train_dictionary(samples: list[bytes]) -> bytes:
 
 
 def _sample(docs: DataFrame, size: int, longest: int) -> list[str]:
-    """Beginnings of ``size`` documents chosen by hash: enough to train a dictionary on."""
+    """Beginnings of ``size`` documents chosen by hash: enough to train a dictionary on.
+
+    Only documents with a low hash are compared, about four times as many as are taken,
+    so what the tasks send doesn't grow with their number.
+    """
+    rows = max(docs.count(), 1)
+    low = (2**64 - 1) * min(4 * size, rows) // rows - 2**63
     some = docs.where("length(text) > 0").select(F.xxhash64("doc_id", F.length("text")).alias("h"), F.substring("text", 1, longest).alias("text"))
-    return [r.text for r in some.orderBy("h", "text").limit(size).collect()]
+    return [r.text for r in some.where(F.col("h") <= low).orderBy("h", "text").limit(size).collect()]
 
 
 def write_token_files(docs: DataFrame, path: str, *, tokenizer: str | None = None, end_id: int = 2,
@@ -235,7 +241,8 @@ def read_token_index(spark, path: str) -> DataFrame:
                     "doc_id": pd.Series(source.doc_id, dtype="Int64").mask(~source.has_id),
                     "start": start, "n_tokens": source.tokens, "ids_crc32": np.array(checks, np.int64)})
 
-    spread = placed.select("file", "name", "id_bytes", "dictionary", "start").repartition(F.col("file"))
+    # A stated number, as Spark would put a table this small into one partition.
+    spread = placed.select("file", "name", "id_bytes", "dictionary", "start").repartition(max(1, files.count()), "file")
     return spread.mapInPandas(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
