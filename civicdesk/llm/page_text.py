@@ -1,6 +1,7 @@
 """Main text of web pages: a conditional random field over the page's text blocks.
 
-A page's leaf blocks (runs of text between block-level tags) form a chain. A
+A page's leaf blocks (runs of text between block-level tags) form a chain; all
+other tags, unknown and custom ones too, leave a block in one piece. A
 block's features are its ancestors' tags, the words in their class, id and role,
 and the look of its text. Weights are trained on labelled pages; Viterbi then
 labels all blocks of a page together, so that a short line amid an article
@@ -14,6 +15,7 @@ head are no text. A NULL or empty page, or one without an article, gives ''.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -26,7 +28,13 @@ from civicdesk.llm.labelled_pages import PAGES
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr img".split())
-NO_TEXT = frozenset("head script style title noscript template textarea select option svg math iframe object button".split())
+#: Where one of these begins or ends, so does a block.
+BREAKS = frozenset("""
+    address article aside blockquote body caption center col colgroup dd details dialog dir div dl dt fieldset figcaption figure
+    footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section summary
+    table tbody td tfoot th thead tr ul
+""".split())
+NO_TEXT = frozenset("head script style title noscript template textarea select option svg annotation annotation-xml iframe object button".split())
 #: What leaves an open head open; anything else begins the body, as </head> may be left out.
 IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
@@ -38,55 +46,72 @@ _WORDS = re.compile(r"[a-z]+")
 class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...], bool]] = []
+        #: Open tags: the tag, what it adds to the features, the innermost tag that isn't inline, and whether it marks the article.
+        self.open: list[tuple[str, tuple[str, ...], str | None, bool]] = []
+        #: How many open tags there are of each name, and how many give each feature.
+        self.tags, self.around = Counter(), Counter()
         self.text: list[str] = []
-        self.linked = self.silent = 0
+        self.linked = self.silent = self.marked = 0
         self.blocks: list[tuple[str, list[str], bool]] = []
 
     def flush(self):
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.features(text), any(m for _, _, m in self.open)))
+            self.blocks.append((text, self.features(text), self.marked > 0))
         self.text, self.linked = [], 0
 
     def features(self, text: str) -> list[str]:
-        path = [(t, n) for t, n, _ in self.open if t not in INLINE]
-        found = {f"in {t}" for t, _ in path} | {f"named {n}" for _, names in path for n in names}
-        found.add(f"is {path[-1][0]}" if path else "is bare")
-        found.add(f"length {min(len(text) // 40, 3)}")
-        found.add(f"links {2 * self.linked > len(text)}")
-        found.add(f"ends {text[-1] in '.!?:;»”'}")
-        return [*found, "any"]
+        inner = self.open[-1][2] if self.open else None
+        return [*self.around, f"is {inner or 'bare'}", f"length {min(len(text) // 40, 3)}", f"links {2 * self.linked > len(text)}",
+                f"ends {text[-1] in '.!?:;»”'}", "any"]
 
     def handle_starttag(self, tag, attrs):
         if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
             self.close_to({"head"})
-        if tag not in INLINE:
-            if tag != "br":
-                self.flush()
-            if tag in ENDS_P and any(t == "p" for t, _, _ in self.open):
+        if tag in BREAKS:
+            self.flush()
+            if tag in ENDS_P and self.tags["p"]:
                 self.close_to({"p"})
             elif tag in CLOSES:
                 self.close_to(CLOSES[tag], within=True)
         if tag == "br":
             self.text.append(" ")
         if tag not in VOID:
-            names = tuple(w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORDS.findall(v.lower()))
-            self.open.append((tag, names, any(k == "data-main" for k, _ in attrs)))
+            inner, found = self.open[-1][2] if self.open else None, ()
+            if tag not in INLINE:
+                words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORDS.findall(v.lower())}
+                inner, found = tag, (f"in {tag}", *(f"named {w}" for w in words))
+            marked = any(k == "data-main" for k, _ in attrs)
+            self.open.append((tag, found, inner, marked))
+            self.tags[tag] += 1
+            self.around.update(found)
             self.silent += tag in NO_TEXT
+            self.marked += marked
+
+    def close_last(self):
+        tag, found, _, marked = self.open.pop()
+        self.tags[tag] -= 1
+        for f in found:
+            self.around[f] -= 1
+            if not self.around[f]:
+                del self.around[f]
+        self.silent -= tag in NO_TEXT
+        self.marked -= marked
 
     def close_to(self, tags, within=False):
         """Close the innermost of ``tags`` and all in it; ``within``: not past a list or table."""
+        if not any(self.tags[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
-                self.silent -= sum(t in NO_TEXT for t, _, _ in self.open[i:])
-                del self.open[i:]
+                while len(self.open) > i:
+                    self.close_last()
                 return
             if within and self.open[i][0] in ("ul", "ol", "table", "dl"):
                 return
 
     def handle_endtag(self, tag):
-        if tag not in INLINE:
+        if tag in BREAKS:
             self.flush()
         self.close_to({tag})
 
@@ -95,7 +120,7 @@ class _Blocks(HTMLParser):
             self.close_to({"head"})
         if not self.silent:
             self.text.append(data)
-            self.linked += len(data) * any(t == "a" for t, _, _ in self.open[-3:])
+            self.linked += len(data) * any(t == "a" for t, *_ in self.open[-3:])
 
 
 def page_blocks(html: str | None) -> list[tuple[str, list[str], bool]]:

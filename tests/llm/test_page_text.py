@@ -1,5 +1,7 @@
 """Page extraction on made-up pages that the model was not trained on."""
 
+import time
+
 from civicdesk.llm.labelled_pages import PAGES
 from civicdesk.llm.page_text import PageModel, default_model, extract_pages, page_blocks
 
@@ -22,6 +24,20 @@ def test_a_head_without_end_tag_ends_where_the_body_begins():
     assert [b[0] for b in page_blocks("<head><title>T</title>\n<meta name=a> Plain text.<p>More.")] == ["Plain text.", "More."]
 
 
+def test_only_block_elements_break_a_text():
+    texts = lambda html: [b[0] for b in page_blocks(html)]
+    assert texts("<p>H<big>2</big>O") == ["H2O"]
+    assert texts("<p>a<strike>b</strike>c<ruby>d<rt>e</rt></ruby><picture><img></picture><x-note>f</x-note>") == ["abcdef"]
+    assert texts("<p>if <math><mi>x</mi><annotation>\\x</annotation></math> so<svg><text>no</text></svg><button>go</button>.") == ["if x so."]
+    assert texts("<div>a<section>b</section>c</div>") == ["a", "b", "c"]
+
+
+def test_many_open_tags_take_time_in_proportion():
+    start = time.process_time()
+    assert len(page_blocks("<div class='a b'>x<b>" * 20_000)) == 20_000
+    assert time.process_time() - start < 10
+
+
 def test_labelled_pages_are_read_right_when_held_out():
     right = total = 0
     for i, page in enumerate(PAGES):
