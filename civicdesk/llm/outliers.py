@@ -4,12 +4,14 @@ Two plain rules come first: a text needs ``min_words`` words, and at most half
 of them may lie in repeated three-word windows. Among the texts that pass, a
 minimum-covariance-determinant estimate says what is usual for a language and
 source: the mean and covariance of the ``share`` of documents that lie closest
-to it, found by concentration steps from a median start. A text is rejected
+to it. Concentration steps lead there from two starts, medians and plain
+moments, and the one with the smaller determinant goes on. A text is rejected
 when its squared Mahalanobis distance from that estimate exceeds ``cutoff``.
 
 Everything is aggregation and arithmetic in SQL expressions. One row per group
 (language and source) is all that is joined back, so a group may hold any
-share of the documents. Groups below ``min_group`` texts are judged together.
+share of the documents. Each group's estimate is drawn towards that of all texts, as if
+``prior`` of these were among its own, so a group of any size is judged in the same way.
 
 NULL language or source is a group of its own. NULL and empty texts fail the
 first rule. Repeated rows and repeated ids are judged row by row.
@@ -29,6 +31,9 @@ NAMES = tuple(LEAST_SPREAD)
 #: Scales the covariance of the closest three quarters up to that of all texts, for five normal statistics.
 CONSISTENCY = 1.57
 
+#: The group that holds every text once more.
+ALL = "all"
+
 
 def transformed(stats: Column) -> dict[str, Column]:
     """The statistics that the estimate compares, on scales where texts of any length agree."""
@@ -46,10 +51,20 @@ def fails_plain_rules(stats: Column, min_words: int = 50) -> Column:
     return (stats["n_words"] < min_words) | (100 * stats["n_repeat_words"] > 50 * stats["n_words"])
 
 
-def _whitening(estimate: DataFrame) -> DataFrame:
-    """Per group, the mean and the inverse Cholesky factor of the covariance, as columns ``mean_i`` and ``w_i_j``."""
+def _drawn_to_all(estimate: DataFrame, prior: int) -> DataFrame:
+    """Weighted means of each group's ``(n, mean_i, cov_i_j)`` and those of all texts, which have ``prior`` as their weight."""
+    values = [c for c in estimate.columns if c.startswith(("mean_", "cov_"))]
+    every = estimate.where(F.col("group") == ALL).select(F.col("start").alias("_start"), *[F.col(c).alias(f"all_{c}") for c in values])
+    own = F.col("n") / (F.col("n") + prior)
+    return estimate.join(F.broadcast(every), F.col("start") == F.col("_start")).select(  # a row per start
+        "group", "start", *[(own * F.col(c) + (1 - own) * F.col(f"all_{c}")).alias(c) for c in values])
+
+
+def _whitening(estimate: DataFrame, prior: int) -> DataFrame:
+    """Per group and start, the mean, the inverse Cholesky factor of the covariance and half the logarithm of its
+    determinant, as columns ``mean_i``, ``w_i_j`` and ``volume``."""
     d = len(NAMES)
-    out = estimate
+    out = _drawn_to_all(estimate, prior)
     for i in range(d):
         for j in range(i + 1):
             rest = F.col(f"cov_{i}_{j}")
@@ -67,7 +82,14 @@ def _whitening(estimate: DataFrame) -> DataFrame:
                 value = value / F.col(f"l_{i}_{i}")
             out = out.withColumn(f"w_{i}_{j}", value)
     keep = [f"mean_{i}" for i in range(d)] + [f"w_{i}_{j}" for i in range(d) for j in range(i + 1)]
-    return out.select("group", *keep)
+    volume = sum((F.log(f"l_{i}_{i}") for i in range(d)), F.lit(0.0))
+    return out.select("group", "start", *keep, volume.alias("volume"))
+
+
+def _smallest(model: DataFrame) -> DataFrame:
+    """The start that led to the smallest determinant in each group."""
+    best = F.min(F.struct("volume", "start", *[c for c in model.columns if c not in ("group", "start", "volume")]))
+    return model.groupBy("group").agg(best.alias("best")).select("group", "best.*")
 
 
 def _distance() -> Column:
@@ -84,31 +106,37 @@ def _least(i: int) -> float:
     return LEAST_SPREAD[NAMES[i]] ** 2
 
 
-def _median_start(rows: DataFrame) -> DataFrame:
-    """Medians, and spreads from the quartiles, without correlations."""
+def _starts(rows: DataFrame) -> DataFrame:
+    """Two first estimates per group: medians with spreads from the quartiles and no correlations, and plain moments."""
     d = range(len(NAMES))
+    pairs = [(i, j) for i in d for j in range(i + 1)]
+    found = rows.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.percentile_approx(f"x_{i}", [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i in d],
+        *[F.avg(f"x_{i}").alias(f"m_{i}") for i in d], *[F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i, j in pairs])
     spread = lambda i: F.get(f"q_{i}", F.lit(2)) - F.get(f"q_{i}", F.lit(0))
-    quartiles = rows.groupBy("group").agg(*[F.percentile_approx(f"x_{i}", [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i in d])
-    return quartiles.select(
-        "group", *[F.get(f"q_{i}", F.lit(1)).alias(f"mean_{i}") for i in d],
-        *[((spread(i) / 1.35) ** 2 + _least(i) if i == j else F.lit(0.0)).alias(f"cov_{i}_{j}") for i in d for j in range(i + 1)],
-    )
+    start = lambda number, mean, cov: F.struct(
+        F.lit(number).alias("start"), *[mean(i).alias(f"mean_{i}") for i in d],
+        *[(cov(i, j) + (_least(i) if i == j else 0.0)).alias(f"cov_{i}_{j}") for i, j in pairs])
+    medians = start(0, lambda i: F.get(f"q_{i}", F.lit(1)), lambda i, j: (spread(i) / 1.35) ** 2 if i == j else F.lit(0.0))
+    moments = start(1, lambda i: F.col(f"m_{i}"), lambda i, j: F.col(f"c_{i}_{j}"))
+    return found.select("group", "n", F.inline(F.array(medians, moments)))
 
 
 def _concentrate(rows: DataFrame, model: DataFrame, share: float) -> DataFrame:
     """Mean and covariance of the ``share`` of each group that is closest to its present estimate."""
     d = range(len(NAMES))
-    far = join_small(rows, model, ["group"], "inner").select("group", *[f"x_{i}" for i in d], _distance().alias("distance"))
-    limits = far.groupBy("group").agg(F.percentile_approx("distance", share, 10_000).alias("limit"))
-    near = far.join(F.broadcast(limits) if model.count() <= 20_000 else limits, "group").where("distance <= limit")
-    return near.groupBy("group").agg(
-        *[F.avg(f"x_{i}").alias(f"mean_{i}") for i in d],
+    far = join_small(rows, model, ["group"], "inner").select("group", "start", *[f"x_{i}" for i in d], _distance().alias("distance"))
+    limits = far.groupBy("group", "start").agg(F.percentile_approx("distance", share, 10_000).alias("limit"))
+    near = far.join(F.broadcast(limits) if model.count() <= 20_000 else limits, ["group", "start"]).where("distance <= limit")
+    return near.groupBy("group", "start").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(f"x_{i}").alias(f"mean_{i}") for i in d],
         *[(F.covar_pop(f"x_{i}", f"x_{j}") * CONSISTENCY + (_least(i) if i == j else 0.0)).alias(f"cov_{i}_{j}")
           for i in d for j in range(i + 1)],
     )
 
 
-def with_outlier_distance(docs: DataFrame, *, carry: list[str] | None = None, min_words: int = 50, min_group: int = 100,
+def with_outlier_distance(docs: DataFrame, *, carry: list[str] | None = None, min_words: int = 50, prior: int = 100,
                           share: float = 0.75, steps: int = 3, lang: str = "lang", source: str = "source") -> DataFrame:
     """The columns ``carry`` of ``docs`` (default: all) with ``stats``, ``plain_failed`` and ``distance``.
 
@@ -120,18 +148,17 @@ def with_outlier_distance(docs: DataFrame, *, carry: list[str] | None = None, mi
     group = free_name(docs, "group")
     found = with_statistics(docs.withColumn(group, F.struct(F.col(lang).alias("lang"), F.col(source).alias("source"))))
     staged = stage.keep(found.select(F.struct(*carry).alias("doc"), F.col(group).alias("group"), "stats"), "statistics")
-    sizes = stage.keep(staged.groupBy("group").agg(F.count(F.lit(1)).alias("size")), "sizes")
-    # As JSON text, a group with a NULL in it still equals itself in a plain join.
-    pooled = F.when(F.col("size") >= min_group, F.to_json("group"))
-    judged = join_small(staged, sizes, ["group"]).select(
-        "doc", "stats", F.coalesce(pooled, F.lit("other small groups")).alias("group"),
+    judged = staged.select(
+        "doc", "stats", F.to_json("group").alias("group"),  # as text, a group with a NULL in it equals itself in a plain join
         fails_plain_rules(F.col("stats"), min_words).alias("plain_failed"),
         *[x.alias(f"x_{i}") for i, x in enumerate(transformed(F.col("stats")).values())],
     )
-    rows = judged.where(~F.col("plain_failed"))
-    model = stage.keep(_whitening(_median_start(rows)), "model_0")
+    measures = [f"x_{i}" for i in range(len(NAMES))]
+    rows = judged.where(~F.col("plain_failed")).select(F.explode(F.array("group", F.lit(ALL))).alias("group"), *measures)
+    model = stage.keep(_whitening(_starts(rows), prior), "model_0")
     for step in range(1, steps + 1):
-        model = stage.keep(_whitening(_concentrate(rows, model, share)), f"model_{step}")
+        found = _whitening(_concentrate(rows, model, share), prior)
+        model = stage.keep(_smallest(found) if step == 1 else found, f"model_{step}")
     return join_small(judged, model, ["group"]).select("doc.*", "stats", "plain_failed", _distance().alias("distance"))
 
 

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from civicdesk.llm.outliers import judge_quality
+from civicdesk.llm.outliers import ALL, CONSISTENCY, LEAST_SPREAD, _concentrate, _smallest, _starts, _whitening, judge_quality
 from civicdesk.llm.statistics import with_statistics
 
 ODD = [None, "", " \n\t ", "one", "a b c a b c a b", "x y z\x0bq", "# $ | 😀<>\n# $ |", "l\nl\n \nl\n", "Ab cD " * 700,
@@ -50,10 +52,42 @@ def test_outliers_go_and_usual_texts_stay(spark):
     rows += [(1000 + i, prose(rng).replace(" ", "### "), "en", "a") for i in range(20)]
     rows += [(2000, None, None, None), (2001, "", "en", "a"), (2002, prose(rng), "xx", "alone"), (2002, prose(rng), "xx", "alone")]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").withColumn("group", F.lit("x"))
-    kept = [r.doc_id for r in judge_quality(df, min_group=50).where("kept").collect()]
+    kept = [r.doc_id for r in judge_quality(df).where("kept").collect()]
     assert sorted(kept) == [*range(300), 2002, 2002]
 
 
+def test_a_verdict_does_not_hang_on_the_size_of_its_group(spark):
+    rng = random.Random(6)
+    rows = [(i, prose(rng), "en", "large") for i in range(300)]
+    for size in (1, 5, 99, 101):
+        rows += [(1000 * size + i, prose(rng), "en", f"source of {size}") for i in range(size)]
+        rows.append((-size, prose(rng).replace(" ", "### "), "en", f"source of {size}"))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    assert sorted(r.doc_id for r in judge_quality(df).where("NOT kept").collect()) == [-101, -99, -5, -1]
+
+
+def test_estimates_match_numpy(spark):
+    rng = np.random.default_rng(7)
+    data = rng.multivariate_normal(np.zeros(5), np.eye(5) * 0.5 + 0.5, 400)
+    data[:80] += 6
+    names = [f"x_{i}" for i in range(5)]
+    rows = spark.createDataFrame([(g, *map(float, x)) for x in data for g in ("a", ALL)], ["group", *names])
+    model = _whitening(_starts(rows), 100)
+    step = _smallest(_whitening(_concentrate(rows, model, 0.75), 100)).where("group = 'a'").first()
+    least = np.diag([v**2 for v in LEAST_SPREAD.values()])
+    quartiles = np.quantile(data, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+    found = []
+    for mean, cov in [(quartiles[1], np.diag(((quartiles[2] - quartiles[0]) / 1.35) ** 2)), (data.mean(0), np.cov(data.T, bias=True))]:
+        away = np.einsum("ni,ij,nj->n", data - mean, np.linalg.inv(cov + least), data - mean)
+        near = data[np.argsort(away)[:300]]
+        cov = np.cov(near.T, bias=True) * CONSISTENCY + least
+        found.append((np.linalg.slogdet(cov)[1] / 2, near.mean(0), np.linalg.inv(np.linalg.cholesky(cov))))
+    volume, mean, factor = min(found, key=lambda f: f[0])
+    assert step.volume == pytest.approx(volume)
+    assert [step[f"mean_{i}"] for i in range(5)] == pytest.approx(mean.tolist())
+    assert [step[f"w_{i}_{j}"] for i in range(5) for j in range(i + 1)] == pytest.approx(factor[np.tril_indices(5)].tolist())
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string")
     assert judge_quality(df).count() == 0
