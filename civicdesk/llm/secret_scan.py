@@ -7,7 +7,8 @@ compared: a long unbroken token is a ``random`` secret when the mean log-likelih
 ratio of its character pairs exceeds ``margin``.
 
 Both models are trained on labelled samples from the documents: what the patterns
-find is random, long words without digits are ordinary. Where a sample has
+find is random, long words without digits are ordinary, as are the words of ``ORDINARY``, so that a single
+document is searched like a large table. Where a sample has
 few pairs, random strings default to equal chances for all characters, ordinary
 words to how common a character is in them.
 
@@ -27,6 +28,18 @@ HEXADECIMAL = r"[0-9a-f]{32,}"  # the same as longer runs that have 32 character
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 SIZE = len(ALPHABET) + 1
+#: Parts of ordinary identifiers, learnt from besides the documents.
+ORDINARY = """
+    account_number address application argument background button_color calculate category character collection column_name
+    command component configuration connection content_type controller created_at current_user customer database default_value
+    description directory document download element environment exception expression extension filename first_name function
+    generate handler identifier image_height implementation index information initialize instance interface language last_modified
+    library location manager maximum message method minimum network notification object operation option order_status organization
+    original output package parameter password permission position previous process product property protocol provider quantity
+    reference register repository request_header resource response result schedule section selected sequence service session
+    settings source_path standard statement storage structure subscription target template temporary timestamp transaction
+    transform translation update_time username validate variable version visibility window_width
+""".split()
 KINDS = ("assign", "access", "hex", "random")
 
 SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
@@ -72,13 +85,19 @@ def _pairs(tokens: DataFrame) -> DataFrame:
     return tokens.where("length(token) > 1").select(F.explode(numbers).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
 
 
+def chosen(sample: int, rows: int) -> Column:
+    """Whether a document is among about ``sample`` of ``rows``, by hash; all of them, if there are no more."""
+    return F.xxhash64("doc_id", F.length("text")).bitwiseAND(2**53 - 1) < int(min(1.0, sample / max(rows, 1)) * 2**53)
+
+
 def train_ratios(found: DataFrame, stage: Stage, sample: int) -> DataFrame:
     """One row with ``ratios``: for each pair of characters, log P(random) - log P(ordinary), by first character."""
-    some = lambda df: df.orderBy(F.xxhash64("doc_id", F.length("text")), "doc_id").limit(sample)
     values = F.transform("spans", lambda s: F.regexp_extract(s["value"], "[A-Za-z0-9+/_=-]+$", 0))
-    random = some(found.where("size(spans) > 0")).select(F.explode(values).alias("token"))
+    labelled = found.where("size(spans) > 0")
+    random = labelled.where(chosen(sample, labelled.count())).select(F.explode(values).alias("token"))
     words = F.regexp_extract_all(F.col("text"), F.lit("[A-Za-z_-]{6,}"), F.lit(0))
-    ordinary = some(found.where("size(spans) = 0")).select(F.explode(words).alias("token"))
+    ordinary = found.where("size(spans) = 0").select(F.explode(words).alias("token")).unionAll(
+        found.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, ORDINARY))).alias("token")))
     pairs = found.sparkSession.range(SIZE * SIZE).select(F.col("id").cast("int").alias("pair"))
     counts = pairs.join(_pairs(random).withColumnRenamed("n", "random"), "pair", "left").join(
         _pairs(ordinary).withColumnRenamed("n", "ordinary"), "pair", "left").fillna(0)
@@ -95,16 +114,15 @@ def train_ratios(found: DataFrame, stage: Stage, sample: int) -> DataFrame:
 def find_secrets(docs: DataFrame, *, margin: float = 0.7, sample: int = 2_000) -> DataFrame:
     """``(doc_id, spans, found)`` per row of ``docs(doc_id, text)``: the patterns' spans, and those that the models add.
 
-    The models learn from ``sample`` documents with and ``sample`` without a pattern's span.
+    The models learn from about ``sample`` documents with a pattern's span, and from those without among as many of all.
     """
     stage = Stage(docs.sparkSession, "secrets")
     text = F.coalesce("text", F.lit(""))
     # Only documents with a span or a long token are read again; the others are done.
     searched = docs.select("doc_id", text.alias("text")).withColumn("spans", pattern_spans(F.col("text")))
     tokens = spans_of(F.col("text"), TOKEN, "random", lambda s: F.lit(True))
-    sampled = F.xxhash64("doc_id") % 50 == 0
     searched = stage.keep(searched.withColumn("tokens", tokens).select(
-        "doc_id", "spans", "tokens", F.when((F.size("spans") > 0) | sampled, F.col("text")).alias("text")), "searched")
+        "doc_id", "spans", "tokens", F.when((F.size("spans") > 0) | chosen(sample, docs.count()), F.col("text")).alias("text")), "searched")
     ratios = train_ratios(searched.where("text IS NOT NULL"), stage, sample)
     rated = searched.join(F.broadcast(ratios))  # one row
 

@@ -53,3 +53,12 @@ def test_patterns_and_random_strings(spark):
     assert got[len(texts) - 1].more == f"random:4:{4 + len(base64)}"
     assert sum(bool(r.more) for r in got.values()) == 1
     assert find_secrets(df.limit(0)).count() == 0 and hashlib.sha256(b"").hexdigest() == spark.range(1).select(F.sha2(F.lit(""), 256)).first()[0]
+
+
+def test_a_random_string_is_found_in_a_table_of_any_size(spark):
+    rng = random.Random(8)
+    key = "kX9mQ2vR7tLp4WzB8nYc3HfJ6sDg"  # made up
+    for size in (0, 1, 10, 20, 300):
+        rows = [(i, prose(rng)) for i in range(size)] + [(-1, f"see {key} and internationalization_settings here")]
+        found = find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).where("size(found) > 0").collect()
+        assert [(r.doc_id, [s.value for s in r.found]) for r in found] == [(-1, [key])], size
