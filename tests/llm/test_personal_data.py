@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from civicdesk.llm.personal_data import find_personal_data, passes_luhn, rule_spans, tagged_spans, train_tagger
 
@@ -42,3 +43,18 @@ def test_tagger_learns_the_labelled_spans(spark):
     assert found > 0.9 * sum(map(len, want)) and found > 0.9 * sum(map(len, got))
     assert find_personal_data(docs, model).count() == 802
     assert train_tagger(docs.where("text = ''")) is None and find_personal_data(docs.limit(0), None).count() == 0
+
+
+def test_a_long_run_of_digits_is_read_once():
+    start = time.process_time()
+    assert [s for s in rule_spans("7" * 1_000_000 + " 10.0.0.1.2.3.4.5x") if s[0] == 1] == [(1, 1_000_001, 1_000_009), (1, 1_000_010, 1_000_017)]
+    assert time.process_time() - start < 5
+
+
+def test_ip_addresses_match_the_plain_pattern():
+    rng = random.Random(3)
+    plain = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(3_000):
+        text = "".join(rng.choice("12.. 3") for _ in range(rng.randrange(40)))
+        want = [(1, *m.span()) for m in plain.finditer(text) if all(int(p) < 256 for p in m[0].split("."))]
+        assert [s for s in rule_spans(text) if s[0] == 1] == want, text
