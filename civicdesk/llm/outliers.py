@@ -63,27 +63,21 @@ def _drawn_to_all(estimate: DataFrame, prior: int) -> DataFrame:
 def _whitening(estimate: DataFrame, prior: int) -> DataFrame:
     """Per group and start, the mean, the inverse Cholesky factor of the covariance and half the logarithm of its
     determinant, as columns ``mean_i``, ``w_i_j`` and ``volume``."""
-    d = len(NAMES)
-    out = _drawn_to_all(estimate, prior)
-    for i in range(d):
-        for j in range(i + 1):
-            rest = F.col(f"cov_{i}_{j}")
-            for k in range(j):
-                rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
-            out = out.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
-    for j in range(d):
-        for i in range(j, d):
-            if i == j:
-                value = 1 / F.col(f"l_{i}_{i}")
-            else:
-                value = F.lit(0.0)
-                for k in range(j, i):
-                    value = value - F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}")
-                value = value / F.col(f"l_{i}_{i}")
-            out = out.withColumn(f"w_{i}_{j}", value)
-    keep = [f"mean_{i}" for i in range(d)] + [f"w_{i}_{j}" for i in range(d) for j in range(i + 1)]
-    volume = sum((F.log(f"l_{i}_{i}") for i in range(d)), F.lit(0.0))
-    return out.select("group", "start", *keep, volume.alias("volume"))
+    d = range(len(NAMES))
+    out = _drawn_to_all(estimate, prior).withColumn("volume", F.lit(0.0))
+    for k in d:
+        # Elimination of variable k: one projection of short expressions, as Spark plans each of them anew in every step.
+        root = F.sqrt(f"cov_{k}_{k}")
+        factor = {i: F.col(f"cov_{i}_{k}") / root for i in d if i > k}
+        row = [(F.col(f"w_{k}_{j}") if j < k else F.lit(1.0)) / root for j in range(k + 1)]
+        out = out.select(
+            "group", "start", *[f"mean_{i}" for i in d], *[f"w_{i}_{j}" for i in range(k) for j in range(i + 1)],
+            *[row[j].alias(f"w_{k}_{j}") for j in range(k + 1)],
+            *[((F.col(f"w_{i}_{j}") if j < k else F.lit(0.0)) - factor[i] * row[j]).alias(f"w_{i}_{j}") for i in factor for j in range(k + 1)],
+            *[(F.col(f"cov_{i}_{j}") - factor[i] * factor[j]).alias(f"cov_{i}_{j}") for i in factor for j in factor if j <= i],
+            (F.col("volume") + F.log(root)).alias("volume"),
+        )
+    return out
 
 
 def _smallest(model: DataFrame) -> DataFrame:

@@ -88,6 +88,13 @@ def test_estimates_match_numpy(spark):
     assert [step[f"w_{i}_{j}"] for i in range(5) for j in range(i + 1)] == pytest.approx(factor[np.tril_indices(5)].tolist())
 
 
+def test_an_estimate_has_a_short_plan(spark, capsys):
+    """Spark's driver plans an estimate several times in each run, and keeps the plans."""
+    rows = spark.createDataFrame([(ALL, *map(float, range(5)))], ["group", *[f"x_{i}" for i in range(5)]])
+    _whitening(_starts(rows), 100).explain()
+    assert capsys.readouterr().out.count("Project") <= 12
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string")
     assert judge_quality(df).count() == 0
