@@ -51,33 +51,57 @@ def fails_plain_rules(stats: Column, min_words: int = 50) -> Column:
     return (stats["n_words"] < min_words) | (100 * stats["n_repeat_words"] > 50 * stats["n_words"])
 
 
+def _moments() -> list[Column]:
+    """Aggregates ``n``, ``sums`` and ``products`` of a group's measures, from which :func:`_covariance` follows."""
+    x = [F.col(f"x_{i}") for i in range(len(NAMES))]
+    # Plain sums: Spark generates much less code for them than for as many covariances.
+    return [F.count(F.lit(1)).alias("n"), F.array(*[F.sum(v) for v in x]).alias("sums"),
+            F.array(*[F.sum(x[i] * x[j]) for i in range(len(x)) for j in range(i + 1)]).alias("products")]
+
+
+def _covariance(scale: float = 1.0) -> Column:
+    """The covariance matrix of a group, row by row, times ``scale`` and with the least spreads on its diagonal."""
+    d = len(NAMES)
+    least = F.array(*[F.lit(_least(i) if i == j else 0.0) for i in range(d) for j in range(d)])
+    places = F.array(*[F.lit(max(i, j) * (max(i, j) + 1) // 2 + min(i, j)) for i in range(d) for j in range(d)])
+    mean = lambda i: F.get("sums", i.cast("int")) / F.col("n")
+    return F.zip_with(F.transform(places, lambda p, e: F.get("products", p) / F.col("n") - mean(F.floor(e / d)) * mean(e % d)),
+                      least, lambda c, small: c * scale + small)
+
+
 def _drawn_to_all(estimate: DataFrame, prior: int) -> DataFrame:
-    """Weighted means of each group's ``(n, mean_i, cov_i_j)`` and those of all texts, which have ``prior`` as their weight."""
-    values = [c for c in estimate.columns if c.startswith(("mean_", "cov_"))]
-    every = estimate.where(F.col("group") == ALL).select(F.col("start").alias("_start"), *[F.col(c).alias(f"all_{c}") for c in values])
+    """Weighted means of each group's ``(n, mean, cov)`` and those of all texts, which have ``prior`` as their weight."""
+    every = estimate.where(F.col("group") == ALL).select(F.col("start").alias("_start"), F.col("mean").alias("all_mean"), F.col("cov").alias("all_cov"))
     own = F.col("n") / (F.col("n") + prior)
-    return estimate.join(F.broadcast(every), F.col("start") == F.col("_start")).select(  # a row per start
-        "group", "start", *[(own * F.col(c) + (1 - own) * F.col(f"all_{c}")).alias(c) for c in values])
+    drawn = lambda c: F.zip_with(c, f"all_{c}", lambda a, b: own * a + (1 - own) * b).alias(c)
+    return estimate.join(F.broadcast(every), F.col("start") == F.col("_start")).select("group", "start", drawn("mean"), drawn("cov"))  # a row per start
 
 
 def _whitening(estimate: DataFrame, prior: int) -> DataFrame:
     """Per group and start, the mean, the inverse Cholesky factor of the covariance and half the logarithm of its
     determinant, as columns ``mean_i``, ``w_i_j`` and ``volume``."""
-    d = range(len(NAMES))
-    out = _drawn_to_all(estimate, prior).withColumn("volume", F.lit(0.0))
-    for k in d:
-        # Elimination of variable k: one projection of short expressions, as Spark plans each of them anew in every step.
-        root = F.sqrt(f"cov_{k}_{k}")
-        factor = {i: F.col(f"cov_{i}_{k}") / root for i in d if i > k}
-        row = [(F.col(f"w_{k}_{j}") if j < k else F.lit(1.0)) / root for j in range(k + 1)]
-        out = out.select(
-            "group", "start", *[f"mean_{i}" for i in d], *[f"w_{i}_{j}" for i in range(k) for j in range(i + 1)],
-            *[row[j].alias(f"w_{k}_{j}") for j in range(k + 1)],
-            *[((F.col(f"w_{i}_{j}") if j < k else F.lit(0.0)) - factor[i] * row[j]).alias(f"w_{i}_{j}") for i in factor for j in range(k + 1)],
-            *[(F.col(f"cov_{i}_{j}") - factor[i] * factor[j]).alias(f"cov_{i}_{j}") for i in factor for j in factor if j <= i],
-            (F.col("volume") + F.log(root)).alias("volume"),
-        )
-    return out
+    d = len(NAMES)
+
+    def eliminate(state: Column, k: Column) -> Column:
+        """Elimination of variable k; both matrices are arrays of their rows' elements."""
+        at = lambda matrix, i, j: F.get(state[matrix], (i * d + j).cast("int"))
+        root = F.sqrt(at("cov", k, k))
+        factor = lambda i: at("cov", i, k) / root
+        row = lambda j: at("w", k, j) / root
+        each = lambda matrix, use: F.transform(state[matrix], lambda v, e: use(v, F.floor(e / d), e % d))
+        return F.struct(
+            each("cov", lambda v, i, j: F.when((i > k) & (j > k), v - factor(i) * factor(j)).otherwise(v)).alias("cov"),
+            each("w", lambda v, i, j: F.when(i < k, v).when(i == k, row(j)).otherwise(v - factor(i) * row(j))).alias("w"),
+            (state["volume"] + F.log(root)).alias("volume"))
+
+    # One loop over arrays keeps the plan short: Spark's driver makes and keeps several plans in every step.
+    unit = F.array(*[F.lit(float(i == j)) for i in range(d) for j in range(d)])
+    begin = F.struct("cov", unit.alias("w"), F.lit(0.0).alias("volume"))
+    found = _drawn_to_all(estimate, prior).select(
+        "group", "start", "mean", F.aggregate(F.array(*[F.lit(k) for k in range(d)]), begin, eliminate).alias("found"))
+    return found.select(
+        "group", "start", *[F.get("mean", F.lit(i)).alias(f"mean_{i}") for i in range(d)],
+        *[F.get("found.w", F.lit(i * d + j)).alias(f"w_{i}_{j}") for i in range(d) for j in range(i + 1)], "found.volume")
 
 
 def _smallest(model: DataFrame) -> DataFrame:
@@ -102,18 +126,13 @@ def _least(i: int) -> float:
 
 def _starts(rows: DataFrame) -> DataFrame:
     """Two first estimates per group: medians with spreads from the quartiles and no correlations, and plain moments."""
-    d = range(len(NAMES))
-    pairs = [(i, j) for i in d for j in range(i + 1)]
-    found = rows.groupBy("group").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.percentile_approx(f"x_{i}", [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i in d],
-        *[F.avg(f"x_{i}").alias(f"m_{i}") for i in d], *[F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i, j in pairs])
-    spread = lambda i: F.get(f"q_{i}", F.lit(2)) - F.get(f"q_{i}", F.lit(0))
-    start = lambda number, mean, cov: F.struct(
-        F.lit(number).alias("start"), *[mean(i).alias(f"mean_{i}") for i in d],
-        *[(cov(i, j) + (_least(i) if i == j else 0.0)).alias(f"cov_{i}_{j}") for i, j in pairs])
-    medians = start(0, lambda i: F.get(f"q_{i}", F.lit(1)), lambda i, j: (spread(i) / 1.35) ** 2 if i == j else F.lit(0.0))
-    moments = start(1, lambda i: F.col(f"m_{i}"), lambda i, j: F.col(f"c_{i}_{j}"))
+    d = len(NAMES)
+    found = rows.groupBy("group").agg(*_moments(), F.array(*[F.percentile_approx(f"x_{i}", [0.25, 0.5, 0.75], 1000) for i in range(d)]).alias("quartiles"))
+    least = F.array(*[F.lit(_least(i)) for i in range(d)])
+    spreads = F.zip_with("quartiles", least, lambda q, small: F.pow((F.get(q, F.lit(2)) - F.get(q, F.lit(0))) / 1.35, F.lit(2.0)) + small)
+    diagonal = F.transform(F.sequence(F.lit(0), F.lit(d * d - 1)), lambda e: F.when(e % (d + 1) == 0, F.get(spreads, (e / (d + 1)).cast("int"))).otherwise(0.0))
+    medians = F.struct(F.lit(0).alias("start"), F.transform("quartiles", lambda q: F.get(q, F.lit(1))).alias("mean"), diagonal.alias("cov"))
+    moments = F.struct(F.lit(1).alias("start"), F.transform("sums", lambda v: v / F.col("n")).alias("mean"), _covariance().alias("cov"))
     return found.select("group", "n", F.inline(F.array(medians, moments)))
 
 
@@ -123,11 +142,8 @@ def _concentrate(rows: DataFrame, model: DataFrame, share: float) -> DataFrame:
     far = join_small(rows, model, ["group"], "inner").select("group", "start", *[f"x_{i}" for i in d], _distance().alias("distance"))
     limits = far.groupBy("group", "start").agg(F.percentile_approx("distance", share, 10_000).alias("limit"))
     near = far.join(F.broadcast(limits) if model.count() <= 20_000 else limits, ["group", "start"]).where("distance <= limit")
-    return near.groupBy("group", "start").agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(f"x_{i}").alias(f"mean_{i}") for i in d],
-        *[(F.covar_pop(f"x_{i}", f"x_{j}") * CONSISTENCY + (_least(i) if i == j else 0.0)).alias(f"cov_{i}_{j}")
-          for i in d for j in range(i + 1)],
-    )
+    return near.groupBy("group", "start").agg(*_moments()).select(
+        "group", "start", "n", F.transform("sums", lambda v: v / F.col("n")).alias("mean"), _covariance(CONSISTENCY).alias("cov"))
 
 
 def with_outlier_distance(docs: DataFrame, *, carry: list[str] | None = None, min_words: int = 50, prior: int = 100,

@@ -95,6 +95,14 @@ def test_an_estimate_has_a_short_plan(spark, capsys):
     assert capsys.readouterr().out.count("Project") <= 12
 
 
+def test_a_concentration_step_has_short_expressions(spark, capsys):
+    rows = spark.createDataFrame([(ALL, *map(float, range(5)))], ["group", *[f"x_{i}" for i in range(5)]])
+    model = _whitening(_starts(rows), 100).localCheckpoint()
+    _whitening(_concentrate(rows, model, 0.75), 100).explain("extended")
+    size = len(capsys.readouterr().out)
+    assert size < 90_000, size
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string")
     assert judge_quality(df).count() == 0
